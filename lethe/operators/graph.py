@@ -57,14 +57,15 @@ def connected_components(
 
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 400,
-    checkpoint_every: int = 10,
 ) -> DataFrame:
     """(node, rank) for a weighted directed graph given as (src, dst, weight).
 
     r(v) = (1 - d)/N + d * (sum over u->v of r(u) w(u,v) / W(u) + D/N), where W(u) is u's
     total out-weight and D the rank held by nodes without out-edges. Iterates until the
-    largest relative change is below ``tolerance``. Each iteration is one Spark action: the
-    convergence test and the dangling mass for the next round come from one aggregate.
+    largest relative change is below ``tolerance``. Each new rank vector reads the previous
+    one twice (contributions and the convergence test), so every iteration is checkpointed
+    to keep the plan from doubling; the convergence test and the dangling mass for the next
+    round then come from one aggregate over the checkpoint.
     """
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_W"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_W")).alias("_p")).checkpoint()
@@ -89,7 +90,7 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_prev"),
         )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
+        new = new.checkpoint()
         delta, dangling_mass = new.agg(
             F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")),
             F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0)),
