@@ -137,7 +137,7 @@ def profile_source(raw: DataFrame, load_time) -> DataFrame:
 
 
 def merge_profile_versions(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Version merge as the original job does it, defects included.
+    """The legacy version merge, kept so existing dimensions can be maintained as before.
 
     Match on equal ``user_id`` and ``username`` against an active target row. A matched
     target row is closed (``is_active = 0``, ``loadtime`` kept) when the source is newer; a

@@ -1,6 +1,6 @@
 """Batch erasure equals erasing the requests one by one in request order.
 
-The reference result is computed here in plain Python, one request at a time, with exact
+The expected result is computed here in plain Python, one request at a time, with exact
 matching and the tombstone, straight from the rules; the batch job must give the same six
 counts per request and the same final tables. Files are really written, purged and scanned.
 """
