@@ -4,6 +4,7 @@ and count what each table holds."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from functools import reduce
 
@@ -57,9 +58,18 @@ def full_reload(
     Each table is written as a new version beside the old one, so a failure part-way leaves
     every table either wholly old or wholly new. Tables outside the five, such as the audit
     log, are not touched. ``feeds`` maps feed names to DataFrames bound to their schemas.
+
+    The five writes are independent Spark jobs submitted together, so small tables do not
+    leave the cluster idle while a large one finishes; the first failure is raised.
     """
-    for spec in ALL_SPECS:
-        store.overwrite(spec.table, prepare_for_table(spec, feeds[spec.feed], load_time), tag=tag)
+    with ThreadPoolExecutor(max_workers=len(ALL_SPECS)) as pool:
+        futures = [
+            pool.submit(store.overwrite, spec.table,
+                        prepare_for_table(spec, feeds[spec.feed], load_time), tag)
+            for spec in ALL_SPECS
+        ]
+        for f in futures:
+            f.result()
     return table_row_counts(store)
 
 
