@@ -182,3 +182,38 @@ def test_quantiles_rank_error(spark):
         lo = sum(1 for x in lens if x < r.length)
         hi = sum(1 for x in lens if x <= r.length)
         assert lo - 0.01 * n <= r.p * n <= hi + 0.01 * n
+
+
+def test_identifier_search_matches_brute_force(spark):
+    from lethe.operators import text_scan
+
+    # Made-up identifiers and texts: case changes, several '@', identifiers at both ends of a
+    # text, one identifier inside another, short local parts and identifiers without an '@'.
+    idents = [
+        ("u1", "Ann.Lee@Example.org"), ("u1", "@annlee"), ("u2", "@ann"), ("u2", "bo@x.io"),
+        ("u3", "@Zoë"), ("u3", "a@b"), ("u4", "plainname"), ("u4", "xy"), ("u5", "@"),
+    ]
+    texts = [
+        ("t", "1", "c", "write to ANN.LEE@example.ORG today"),
+        ("t", "2", "c", "cc @AnnLee and @ann"),
+        ("t", "3", "c", "@annlee"),
+        ("t", "4", "c", "nobo@x.io@x.io"),
+        ("t", "5", "c", "hi @zoË!"),
+        ("t", "6", "c", "a@b@c and ba@bc"),
+        ("t", "7", "c", "no identifiers here"),
+        ("t", "8", "c", "PlainNameXY"),
+        ("t", "9", "c", ""),
+        ("s", "1", "d", "@"),
+    ]
+    expected = {}
+    for uid, ident in idents:
+        for t, k, c, text in texts:
+            if ident.lower() in text.lower():
+                key = (uid, t, k, c)
+                expected[key] = min(expected.get(key, ident), ident)
+    got = text_scan.find_identifiers(
+        spark.createDataFrame(texts, "table string, row_key string, column string, text string"),
+        spark.createDataFrame(idents, "user_id string, identifier string"),
+    ).collect()
+    assert {(r.user_id, r.table, r.row_key, r.column): r.matched for r in got} == expected
+    assert len(got) == len(expected)
