@@ -49,3 +49,15 @@ def row_text(columns: Iterable[str]) -> Column:
     bytes, which is the same order as Unicode code points.
     """
     return F.struct(*[F.col(c).cast("string").alias(c) for c in columns])
+
+
+def hash_draw(seed: int, *cols: str | Column) -> Column:
+    """A uniform number in [0, 1) fixed by the seed and the values of ``cols``.
+
+    Filtering on ``hash_draw(...) < f`` keeps each distinct value independently with
+    probability ``f``. Unlike ``DataFrame.sample``, the draw does not depend on row order or
+    partitioning, so a task recomputed after a lost executor keeps the same rows, and copies
+    of a value are kept or dropped together.
+    """
+    bits = F.xxhash64(F.lit(seed), *cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    return bits.cast("double") / F.lit(float(2**63))

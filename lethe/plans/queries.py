@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lethe.functions.columns import hash_draw
 from lethe.operators import analytics, audit, daily, erasure, graph, loading, quality, sketches, text_scan
 from lethe.plans import defaults as D
 from lethe.plans.daily_job import daily_merge as run_daily_merge
@@ -365,7 +366,10 @@ def erasure_spot_check_sample(spark: SparkSession, feed_dir: str) -> DataFrame:
     population = parts[0]
     for p in parts[1:]:
         population = population.unionByName(p)
-    return population.distinct().sample(False, D.SPOT_CHECK_FRACTION, D.SPOT_CHECK_SEED)
+    # The draw depends only on (table, row_key), so sampling before the distinct keeps pairs
+    # whole and shuffles only the sampled rows.
+    drawn = population.where(hash_draw(D.SPOT_CHECK_SEED, "table", "row_key") < D.SPOT_CHECK_FRACTION)
+    return drawn.distinct()
 
 
 def suppress_erased(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -217,3 +217,17 @@ def test_identifier_search_matches_brute_force(spark):
     ).collect()
     assert {(r.user_id, r.table, r.row_key, r.column): r.matched for r in got} == expected
     assert len(got) == len(expected)
+
+
+def test_hash_draw_sample_size_and_stability(spark):
+    from lethe.functions.columns import hash_draw
+
+    f, m = 0.05, 40_000
+    pairs = spark.range(m).select(F.lit("t").alias("table"), F.col("id").cast("string").alias("row_key"))
+    population = pairs.unionByName(pairs.where(F.col("row_key").endswith("7")))  # repeated pairs
+    drawn = population.where(hash_draw(11, "table", "row_key") < f).distinct()
+    rows = drawn.collect()
+    assert len(rows) == len({(r.table, r.row_key) for r in rows})
+    assert abs(len(rows) - f * m) <= 4 * math.sqrt(f * (1 - f) * m)
+    again = population.repartition(7).where(hash_draw(11, "table", "row_key") < f).distinct().collect()
+    assert sorted(again) == sorted(rows)
