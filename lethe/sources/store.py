@@ -17,6 +17,7 @@ verification scan (``scan_all_files``) reads every file under a table, current o
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: set[str] = set()  # entry paths this instance wrote
+        self._lock = threading.Lock()  # writes to different tables may run in parallel threads
 
     # ---------------------------------------------------------------- paths and listing
     def table_path(self, table: str) -> str:
@@ -103,7 +105,8 @@ class TableStore:
                 return done
         name = f"{kind}{self._next_number(table):08d}" + (f"-{tag}" if tag else "")
         path = f"{self.table_path(table)}/{name}"
-        self._written.add(path)
+        with self._lock:
+            self._written.add(path)
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -120,11 +123,13 @@ class TableStore:
         """Delete entries this store wrote that no longer make up the table: superseded
         versions and segments, and uncommitted leftovers of failed writes."""
         live = set(self.live_paths(table))
-        doomed = sorted(p for p in self._written
-                        if p.startswith(self.table_path(table) + "/") and p not in live)
+        with self._lock:
+            doomed = sorted(p for p in self._written
+                            if p.startswith(self.table_path(table) + "/") and p not in live)
         for p in doomed:
             fs.delete_tree(self.spark, p)
-            self._written.discard(p)
+            with self._lock:
+                self._written.discard(p)
         return doomed
 
     def scan_all_files(self, table: str) -> DataFrame:
