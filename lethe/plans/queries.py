@@ -490,9 +490,15 @@ def fact_dedupe(spark: SparkSession, feed_dir: str) -> DataFrame:
     parts = []
     for spec in FACT_SPECS:
         store.overwrite(spec.table, read_historical(spark, feed_dir, spec))
-        store.overwrite(spec.table, quality.fact_dedupe(store.read(spec.table)))
+        loaded = store.read(spec.table)
+        # One aggregation gives both the distinct rows and their copies; it is staged so the
+        # table keeps its own columns and the report reads the same rows.
+        staged = store.staging_path("dedupe", spec.table)
+        quality.fact_dedupe(loaded).write.mode("overwrite").parquet(staged)
+        grouped = spark.read.parquet(staged)
+        store.overwrite(spec.table, grouped.select(*loaded.columns))
         store.purge(spec.table)
-        parts.append(store.read(spec.table).select(
+        parts.append(grouped.select(
             F.lit(spec.table).alias("table"), F.col(spec.key[0]).alias("key_value"), "copies"))
     out = parts[0]
     for p in parts[1:]:
