@@ -35,9 +35,38 @@ from lethe.specs import ERASURE_STEPS, TOMBSTONE, ErasureStep, steps_for
 BROADCAST_ROWS = 2_000_000
 
 
-def _sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether a count proves ``df`` small enough to broadcast (``BROADCAST_ROWS`` rows by
+    default)."""
+    return df.count() <= (BROADCAST_ROWS if limit is None else limit)
+
+
+def _sized(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Broadcast ``df`` when a count proves it small, otherwise leave the join to the planner."""
-    return F.broadcast(df) if df.count() <= limit else df
+    return F.broadcast(df) if fits_broadcast(df, limit) else df
+
+
+def count_matches(
+    df: DataFrame, column: str, values: DataFrame, value_col: str, group_col: str, small: bool
+) -> DataFrame:
+    """(group_col, _n): rows of ``df`` whose ``column`` equals a ``value_col`` of ``values``,
+    counted per ``group_col`` of the matching value.
+
+    When ``values`` is proven small it is broadcast and the join filters the scan itself, so
+    only matched rows reach the aggregation, whose map-side combine collapses a hot identity
+    before the one shuffle over groups. Otherwise every identity is first reduced to one
+    partial count per value, so the shuffle join sees each value once however skewed the
+    table is.
+    """
+    m = values.select(F.col(value_col).alias("_v"), group_col)
+    if small:
+        matched = df.select(F.col(column).alias("_v")).join(F.broadcast(m), "_v")
+        return matched.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
+    per_value = (
+        df.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return per_value.join(m, "_v").groupBy(group_col).agg(F.sum("_n").alias("_n"))
 
 
 # ---------------------------------------------------------------------------- one user
@@ -175,22 +204,18 @@ def first_request_per_email(ids: DataFrame, profiles: DataFrame) -> DataFrame:
 def _step_counts(tables: dict[str, DataFrame], ids: DataFrame, emails: DataFrame) -> DataFrame:
     """(request_seq, step, rows_affected) for every request and step with a match.
 
-    Each identity column is first reduced to (value, rows) with a map-side combine, then
-    joined to the small request maps.
+    Each identity column is matched against the request map (user id or email to its first
+    request) with ``count_matches``; each map's size is checked once.
     """
+    small = {False: fits_broadcast(ids), True: fits_broadcast(emails)}
     parts = []
     for s in ERASURE_STEPS:
-        per_value = (
-            tables[s.table].where(F.col(s.identity).isNotNull())
-            .groupBy(F.col(s.identity).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-        )
         m = emails if s.by_email else ids
         key = "email" if s.by_email else "user_id"
         parts.append(
-            per_value.join(m.select(F.col(key).alias("_v"), "first_seq"), "_v")
-            .groupBy(F.col("first_seq").alias("request_seq"))
-            .agg(F.sum("_n").alias("rows_affected"))
-            .withColumn("step", F.lit(s.step))
+            count_matches(tables[s.table], s.identity, m, key, "first_seq", small[s.by_email])
+            .select(F.col("first_seq").alias("request_seq"), F.col("_n").alias("rows_affected"),
+                    F.lit(s.step).alias("step"))
         )
     return reduce(DataFrame.unionByName, parts)
 

@@ -25,8 +25,10 @@ from lethe.operators.erasure import (
     REJECTED,
     _sized,
     batch_counts,
+    count_matches,
     email_digests,
     first_request_per_user,
+    fits_broadcast,
     runnable,
     tombstone_tables,
     validate_requests,
@@ -50,16 +52,15 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
 def residual_scan(store: TableStore, ids: DataFrame, emails: DataFrame) -> DataFrame:
     """(table, column, residual_rows): rows in *all* files under each table whose identity
     column equals an erased user id or email exactly. The audit log is not scanned."""
+    small = {False: fits_broadcast(ids), True: fits_broadcast(emails)}
     parts = []
     for s in ERASURE_STEPS:
         values = (emails.select(F.col("email").alias("_v")) if s.by_email
                   else ids.select(F.col("user_id").alias("_v"))).distinct()
-        per_value = (
-            store.scan_all_files(s.table).where(F.col(s.identity).isNotNull())
-            .groupBy(F.col(s.identity).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-        )
+        matched = count_matches(store.scan_all_files(s.table), s.identity,
+                                values.withColumn("_all", F.lit(0)), "_v", "_all", small[s.by_email])
         parts.append(
-            per_value.join(values, "_v").agg(F.sum("_n").alias("_n")).select(
+            matched.agg(F.sum("_n").alias("_n")).select(
                 F.lit(s.table).alias("table"), F.lit(s.identity).alias("column"),
                 F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("residual_rows"),
             )
@@ -103,14 +104,14 @@ def erase_requests(
         emails = (identities.join(ids, "user_id").groupBy("email")
                   .agg(F.min("first_seq").alias("first_seq")))
         emails = _stage(emails, f"{stage}/emails")
-        _stage(batch_counts(tables, validated, _sized(ids), _sized(emails)), report_path)
+        _stage(batch_counts(tables, validated, ids, emails), report_path)
     validated = spark.read.parquet(f"{stage}/validated")
-    ids = _sized(spark.read.parquet(f"{stage}/ids"))
-    emails = _sized(spark.read.parquet(f"{stage}/emails"))
+    ids = spark.read.parquet(f"{stage}/ids")
+    emails = spark.read.parquet(f"{stage}/emails")
     report = spark.read.parquet(report_path)
 
     tables = {t: store.read(t) for t in DATA_TABLES}
-    erased = tombstone_tables(tables, ids, emails)
+    erased = tombstone_tables(tables, _sized(ids), _sized(emails))
     for t in DATA_TABLES:  # facts first, the profile dimension last
         store.overwrite(t, erased[t], tag=run_id)
 

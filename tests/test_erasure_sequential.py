@@ -14,6 +14,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from lethe.operators import erasure
 from lethe.plans import queries
 from lethe.plans.erasure_job import erase_requests, residue_of
 from tests.conftest import scale_dir
@@ -93,8 +94,10 @@ def _bag(rows, cols):
     return Counter(tuple(r[c] for c in cols) for r in rows)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_batch_equals_sequential(spark, scale):
+@pytest.mark.parametrize("scale,broadcast_rows", [("sf0.01", None), ("odd", None), ("odd", 0)])
+def test_batch_equals_sequential(spark, scale, broadcast_rows, monkeypatch):
+    if broadcast_rows is not None:  # 0 takes the plans used when the request maps are large
+        monkeypatch.setattr(erasure, "BROADCAST_ROWS", broadcast_rows)
     feed_dir = scale_dir(scale)
     want_report, want_tables = sequential(feed_dir)
     store = queries.reloaded_store(spark, feed_dir, "test_batch")
