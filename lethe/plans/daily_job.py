@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -66,8 +67,7 @@ def daily_merge(
     default, SCD type 2 with ``scd2=True``). A table whose merge fails keeps its old contents
     and reports ``failed``; the others go on. ``daily_feeds`` maps daily feed names to all-text
     DataFrames with ``landed_at`` and ``source_file``."""
-    rows = []
-    for spec in (*FACT_SPECS, PROFILES):
+    def merge_one(spec) -> tuple:
         raw = daily_feeds[spec.daily_feed]
         try:
             source_rows = raw.count()
@@ -75,12 +75,17 @@ def daily_merge(
                 m = merge_profile_feed(store, raw, load_time, scd2=scd2, tag=tag)
             else:
                 m = merge_fact_feed(store, spec, raw, tag=tag)
-            rows.append((spec.table, "merged", source_rows, m["inserted"], m["updated"], m["row_count"]))
+            return (spec.table, "merged", source_rows, m["inserted"], m["updated"], m["row_count"])
         except Exception:  # one table's failure must not stop the others
-            count = None
             try:
                 count = store.read(spec.table).count()
             except Exception:
                 count = None
-            rows.append((spec.table, "failed", None, None, None, count))
+            return (spec.table, "failed", None, None, None, count)
+
+    # The tables are independent, so their merges are submitted together and small tables
+    # do not leave the cluster idle while a large one finishes.
+    specs = (*FACT_SPECS, PROFILES)
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        rows = list(pool.map(merge_one, specs))
     return store.spark.createDataFrame(rows, STATUS_SCHEMA)

@@ -16,6 +16,7 @@ Order of work, chosen so that a failure at any point can be retried with the sam
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from lethe.operators.erasure import (
 )
 from lethe.sources import fs
 from lethe.sources.store import TableStore
-from lethe.specs import AUDIT_TABLE, DATA_TABLES, DIGEST_TABLE, ERASURE_STEPS
+from lethe.specs import AUDIT_TABLE, DATA_TABLES, DIGEST_TABLE, ERASURE_STEPS, PROFILES
 
 REJECTIONS_TABLE = "erasure_rejections"
 
@@ -112,8 +113,13 @@ def erase_requests(
 
     tables = {t: store.read(t) for t in DATA_TABLES}
     erased = tombstone_tables(tables, _sized(ids), _sized(emails))
-    for t in DATA_TABLES:  # facts first, the profile dimension last
-        store.overwrite(t, erased[t], tag=run_id)
+    # The fact tables are independent and rewritten together; the profile dimension goes
+    # last, only once every fact table is done.
+    facts = [t for t in DATA_TABLES if t != PROFILES.table]
+    with ThreadPoolExecutor(max_workers=len(facts)) as pool:
+        for f in [pool.submit(store.overwrite, t, erased[t], run_id) for t in facts]:
+            f.result()
+    store.overwrite(PROFILES.table, erased[PROFILES.table], tag=run_id)
 
     store.append(AUDIT_TABLE, conform_audit(audit_rows(report, run_time)), tag=run_id)
     rejected = validated.where(F.col("status").isin(*REJECTED)).withColumn(
