@@ -8,6 +8,7 @@ import datetime as dt
 import math
 import tempfile
 from collections import Counter
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -231,3 +232,86 @@ def test_hash_draw_sample_size_and_stability(spark):
     assert abs(len(rows) - f * m) <= 4 * math.sqrt(f * (1 - f) * m)
     again = population.repartition(7).where(hash_draw(11, "table", "row_key") < f).distinct().collect()
     assert sorted(again) == sorted(rows)
+
+
+def test_approx_daily_active_users_within_five_percent(spark):
+    # Made-up engagements: three days of very different sizes, repeated rows, a hot account
+    # holding a third of all rows, and NULL users and times.
+    sizes = {dt.date(2025, 1, 1): 60_000, dt.date(2025, 1, 2): 7_000, dt.date(2025, 1, 3): 100}
+    parts = [
+        spark.range(n * 2).select(
+            (F.col("id") % n).cast("string").alias("engaging_user_id"),
+            F.lit(dt.datetime(d.year, d.month, d.day, 12)).cast("timestamp_ntz").alias("engagement_timestamp"))
+        for d, n in sizes.items()
+    ]
+    hot = spark.range(80_000).select(F.lit("hot").alias("engaging_user_id"),
+                                     F.lit(dt.datetime(2025, 1, 2, 9)).cast("timestamp_ntz").alias("engagement_timestamp"))
+    odd = spark.createDataFrame([(None, dt.datetime(2025, 1, 3, 1)), ("x", None)],
+                                "engaging_user_id string, engagement_timestamp timestamp_ntz")
+    df = reduce(lambda a, b: a.unionByName(b), [*parts, hot, odd])
+    got = {r.day: r.active_users for r in sketches.approx_daily_active_users(df).collect()}
+    exact = {d: n for d, n in sizes.items()}
+    exact[dt.date(2025, 1, 2)] += 1  # the hot account
+    assert set(got) == set(exact)
+    for d, n in exact.items():
+        assert abs(got[d] - n) <= 0.05 * n, (d, got[d], n)
+
+
+def test_near_duplicate_comments_against_jaccard(spark):
+    from lethe.operators import text_scan
+
+    # Made-up comments: one spam text posted with small edits by four accounts, a pair of
+    # identical comments from one account only, and unrelated comments.
+    spam = "check out this amazing offer at the shop today, limited stock only"
+    rows = [
+        ("e1", "a1", spam), ("e2", "a2", spam + "!"), ("e3", "a3", spam.replace("amazing", "amazin")),
+        ("e4", "a4", spam.upper()), ("e5", "b1", "I really enjoyed reading this article on gardening"),
+        ("e6", "b1", "I really enjoyed reading this article on gardening"),
+        ("e7", "c1", "the weather was terrible during the entire trip to the coast"),
+        ("e8", "c2", "short"), ("e9", "c3", None), (None, "c4", spam),
+    ]
+    df = spark.createDataFrame(rows, "engagement_id string, engaging_user_id string, comment_text string")
+    got = text_scan.near_duplicate_comments(df).collect()
+    assert len(got) == 1
+    assert got[0].comments == 4 and got[0].accounts == 4
+
+    # Brute force: the four spam variants are pairwise similar, the others are not.
+    import re
+
+    def shingles(t):
+        n = re.sub(r"[^\w]+", " ", t.lower()).strip()
+        return {n[i:i + 5] for i in range(max(1, len(n) - 4))}
+
+    spam_ids = {"e1", "e2", "e3", "e4"}
+    texts = {e: t for e, _, t in rows if e and t}
+    for a in texts:
+        for b in texts:
+            s, u = shingles(texts[a]), shingles(texts[b])
+            jac = len(s & u) / len(s | u)
+            if a in spam_ids and b in spam_ids:
+                assert jac > 0.8
+            elif a != b and (a in spam_ids or b in spam_ids):
+                assert jac < 0.3
+
+
+def test_pii_text_detector_flags_emails_phones_and_mentions(spark):
+    from lethe.operators import text_scan
+
+    # Made-up messages and usernames.
+    msgs = spark.createDataFrame([
+        ("m1", "mail me at jo.doe+x@mail.example.com please"),
+        ("m2", "call +44 20 7946 0958 tonight"),
+        ("m3", "thanks @RiverFox. see you"),
+        ("m4", "thanks @nobody_known"),
+        ("m5", "meeting at 10:30 in room 4"),
+        ("m6", None),
+        ("m7", "@riverfox wrote to a@b.io, ring 555-123-4567"),
+    ], "message_id string, message_text string")
+    profiles = spark.createDataFrame([("u1", "riverfox"), ("u2", None)], "user_id string, username string")
+    got = {r.row_key: r for r in text_scan.pii_text_detector({"fact_dms": msgs}, profiles).collect()}
+    assert set(got) == {"m1", "m2", "m3", "m7"}
+    assert got["m1"].has_email and not got["m1"].has_phone and got["m1"].mentions == 0
+    assert got["m2"].has_phone and not got["m2"].has_email
+    assert got["m3"].mentions == 1 and got["m3"].kinds == "mention"
+    assert got["m7"].kinds == "email,phone,mention"
+    assert all(r.table == "fact_dms" and r.column == "message_text" for r in got.values())
