@@ -301,18 +301,24 @@ def count_suppressed(
     tables: dict[str, DataFrame], ids: DataFrame, emails: DataFrame
 ) -> DataFrame:
     """(step, table, action, rows_affected) over ``tables`` for all users in ``ids`` and
-    emails in ``emails`` at once: the rows the erasure rules change or drop."""
+    emails in ``emails`` at once: the rows the erasure rules change or drop. The erased set
+    grows with the audit log, so each is size-checked before it is broadcast."""
+    maps = {
+        False: ids.select(F.col("user_id").alias("_v")).distinct().withColumn("_all", F.lit(0)),
+        True: emails.select(F.col("email").alias("_v")).distinct().withColumn("_all", F.lit(0)),
+    }
+    small = {k: fits_broadcast(m) for k, m in maps.items()}
     parts = []
     for s in ERASURE_STEPS:
         if s.table not in tables:
             continue
-        m = emails.select(F.col("email").alias("_v")) if s.by_email else ids.select(F.col("user_id").alias("_v"))
-        m = m.distinct().withColumn("_hit", F.lit(True))
-        df = tables[s.table].join(m, F.col(s.identity) == F.col("_v"), "left")
+        matched = count_matches(tables[s.table], s.identity, maps[s.by_email], "_v", "_all",
+                                small[s.by_email])
         parts.append(
-            df.agg(F.count_if(F.col("_hit").isNotNull()).alias("rows_affected")).select(
+            matched.agg(F.sum("_n").alias("_n")).select(
                 F.lit(s.step).alias("step"), F.lit(s.table).alias("table"),
-                F.lit(s.action).alias("action"), "rows_affected",
+                F.lit(s.action).alias("action"),
+                F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("rows_affected"),
             )
         )
     return reduce(DataFrame.unionByName, parts)
