@@ -324,6 +324,43 @@ def count_suppressed(
     return reduce(DataFrame.unionByName, parts)
 
 
+def suppression_maps(
+    audit: DataFrame,
+    profile_sources: list[DataFrame],
+    incoming_tickets: DataFrame | None = None,
+    digests: DataFrame | None = None,
+    salt: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(ids, emails) that keep erased people out of incoming rows.
+
+    ``ids`` are the users named in the audit log. ``emails`` are the non-NULL emails those
+    users have on any of ``profile_sources`` (incoming profiles, or the loaded dimension while
+    it still holds them), plus every incoming ticket email whose salted digest is among the
+    stored ``digests``: the emails themselves are gone once a profile is erased, so they are
+    recognised by digest and never stored in plain.
+    """
+    ids = erased_users_from_audit(audit)
+    emails = reduce(DataFrame.unionByName, [
+        p.where(F.col("email").isNotNull()).join(ids, "user_id").select("email") for p in profile_sources
+    ])
+    if digests is not None and incoming_tickets is not None and salt is not None:
+        seen = incoming_tickets.where(F.col("requester_email").isNotNull()).select(
+            F.col("requester_email").alias("email")).distinct()
+        hashed = seen.withColumn("email_digest", F.sha2(F.concat(F.lit(salt), F.col("email")), 256))
+        known = digests.select("email_digest").distinct()
+        emails = emails.unionByName(hashed.join(known, "email_digest", "left_semi").select("email"))
+    return ids, emails.distinct()
+
+
+def suppress_incoming(
+    tables: dict[str, DataFrame], ids: DataFrame, emails: DataFrame
+) -> dict[str, DataFrame]:
+    """Incoming rows (by table name) with the erasure rules applied for ``ids`` and
+    ``emails``: identities and payloads tombstoned, profile rows of erased users dropped.
+    Extra columns, such as arrival times, are kept."""
+    return tombstone_tables(tables, _sized(ids), _sized(emails))
+
+
 def user_footprint(tables: dict[str, DataFrame], users: DataFrame) -> DataFrame:
     """For each user in ``users`` (column ``user_id``): the rows each erasure step would touch,
     each user counted independently on ``tables``. Columns: user_id and one count per step
@@ -385,6 +422,8 @@ __all__ = [
     "anonymize_tickets",
     "batch_counts",
     "count_suppressed",
+    "suppress_incoming",
+    "suppression_maps",
     "delete_profile",
     "email_digests",
     "erased_users_from_audit",

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lethe.sources.store import TableStore
-from lethe.specs import ALL_SPECS, PROFILES, FeedSpec
+from lethe.operators.erasure import suppress_incoming, suppression_maps
+from lethe.specs import ALL_SPECS, AUDIT_TABLE, DIGEST_TABLE, PROFILES, TICKETS, FeedSpec
 
 
 def _time_lit(t: dt.datetime | Column | None) -> Column:
@@ -52,6 +53,8 @@ def full_reload(
     feeds: Mapping[str, DataFrame],
     load_time=None,
     tag: str | None = None,
+    suppress: bool = False,
+    salt: str | None = None,
 ) -> DataFrame:
     """Replace the five data tables with the historical feeds and report every table's count.
 
@@ -59,15 +62,21 @@ def full_reload(
     every table either wholly old or wholly new. Tables outside the five, such as the audit
     log, are not touched. ``feeds`` maps feed names to DataFrames bound to their schemas.
 
+    With ``suppress``, the erasure rules are applied to the feeds for every user in the
+    store's audit log before anything is written, so a reload does not bring erased people
+    back; ``salt`` lets ticket emails be recognised by the digests earlier erasures stored.
+
     The five writes are independent Spark jobs submitted together, so small tables do not
     leave the cluster idle while a large one finishes; the first failure is raised.
     """
+    tables = {spec.table: prepare_for_table(spec, feeds[spec.feed], load_time) for spec in ALL_SPECS}
+    if suppress and store.exists(AUDIT_TABLE):
+        digests = store.read(DIGEST_TABLE) if store.exists(DIGEST_TABLE) else None
+        ids, emails = suppression_maps(
+            store.read(AUDIT_TABLE), [feeds[PROFILES.feed]], feeds[TICKETS.feed], digests, salt)
+        tables = suppress_incoming(tables, ids, emails)
     with ThreadPoolExecutor(max_workers=len(ALL_SPECS)) as pool:
-        futures = [
-            pool.submit(store.overwrite, spec.table,
-                        prepare_for_table(spec, feeds[spec.feed], load_time), tag)
-            for spec in ALL_SPECS
-        ]
+        futures = [pool.submit(store.overwrite, spec.table, tables[spec.table], tag) for spec in ALL_SPECS]
         for f in futures:
             f.result()
     return table_row_counts(store)

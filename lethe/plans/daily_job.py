@@ -4,6 +4,7 @@ the others, and report a status row per table."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,8 +18,9 @@ from lethe.operators.daily import (
     scd2_profiles,
     upsert_facts,
 )
+from lethe.operators.erasure import suppress_incoming, suppression_maps
 from lethe.sources.store import TableStore
-from lethe.specs import FACT_SPECS, PROFILES
+from lethe.specs import AUDIT_TABLE, DIGEST_TABLE, FACT_SPECS, PROFILES, TICKETS
 
 STATUS_SCHEMA = (
     "table string, status string, source_rows bigint, inserted bigint, updated bigint, "
@@ -26,6 +28,14 @@ STATUS_SCHEMA = (
 )
 
 
+def _pin(store: TableStore, df: DataFrame, tag: str | None, name: str) -> DataFrame:
+    """Write ``df`` to the store's staging area and read it back, so later table writes
+    cannot change what it holds."""
+    path = store.staging_path("suppress", tag or uuid.uuid4().hex, name)
+    df.write.mode("overwrite").parquet(path)
+    return store.spark.read.parquet(path)
+
+
 def _write_counted(store: TableStore, table: str, merged: DataFrame, tag: str | None) -> dict:
     """Write a merge result (with ``_origin``) and return its counts, taken during the write."""
     obs = Observation(f"merge_{table}")
@@ -62,15 +72,36 @@ def daily_merge(
     load_time: dt.datetime,
     scd2: bool = False,
     tag: str | None = None,
+    suppress: bool = False,
+    salt: str | None = None,
 ) -> DataFrame:
     """Upsert the four fact feeds, then merge the profile feed (the original version merge by
     default, SCD type 2 with ``scd2=True``). A table whose merge fails keeps its old contents
     and reports ``failed``; the others go on. ``daily_feeds`` maps daily feed names to all-text
-    DataFrames with ``landed_at`` and ``source_file``."""
+    DataFrames with ``landed_at`` and ``source_file``.
+
+    With ``suppress``, the erasure rules are applied to the daily rows for every user in the
+    store's audit log before they are merged. Their emails come from the daily profiles, the
+    loaded dimension while it still holds them, and, with ``salt``, the stored digests."""
+    specs = (*FACT_SPECS, PROFILES)
+    incoming = {spec.table: daily_feeds[spec.daily_feed] for spec in specs}
+    if suppress and store.exists(AUDIT_TABLE):
+        sources = [daily_feeds[PROFILES.daily_feed]]
+        if store.exists(PROFILES.table):
+            sources.append(store.read(PROFILES.table).select("user_id", "email"))
+        digests = store.read(DIGEST_TABLE) if store.exists(DIGEST_TABLE) else None
+        ids, emails = suppression_maps(
+            store.read(AUDIT_TABLE), [p.select("user_id", "email") for p in sources],
+            daily_feeds[TICKETS.daily_feed], digests, salt)
+        # Pinned before any table changes: the dimension being merged is one of the sources.
+        ids = _pin(store, ids, tag, "ids")
+        emails = _pin(store, emails, tag, "emails")
+        incoming = suppress_incoming(incoming, ids, emails)
+
     def merge_one(spec) -> tuple:
-        raw = daily_feeds[spec.daily_feed]
+        raw = incoming[spec.table]
         try:
-            source_rows = raw.count()
+            source_rows = daily_feeds[spec.daily_feed].count()
             if spec is PROFILES:
                 m = merge_profile_feed(store, raw, load_time, scd2=scd2, tag=tag)
             else:
@@ -85,7 +116,6 @@ def daily_merge(
 
     # The tables are independent, so their merges are submitted together and small tables
     # do not leave the cluster idle while a large one finishes.
-    specs = (*FACT_SPECS, PROFILES)
     with ThreadPoolExecutor(max_workers=len(specs)) as pool:
         rows = list(pool.map(merge_one, specs))
     return store.spark.createDataFrame(rows, STATUS_SCHEMA)
