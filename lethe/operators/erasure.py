@@ -168,7 +168,14 @@ def validate_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min("request_seq").alias("_first_seq"))
     )
-    known = profiles.select(F.col("user_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
+    # Only the requested ids are looked up: a semi-join that can broadcast the (size-checked)
+    # request ids keeps the profile dimension from being shuffled.
+    asked = _sized(first.select(F.col("user_id").alias("_asked")))
+    known = (
+        profiles.select(F.col("user_id").alias("_known"))
+        .join(asked, F.col("_known") == F.col("_asked"), "left_semi")
+        .distinct()
+    )
     joined = base.join(first, "user_id", "left").join(known, F.col("user_id") == F.col("_known"), "left")
     status = (
         F.when(F.col("_rej").isNotNull(), F.col("_rej"))
