@@ -377,19 +377,16 @@ def user_footprint(tables: dict[str, DataFrame], users: DataFrame) -> DataFrame:
         tables["dim_user_profile"].where(F.col("email").isNotNull())
         .select("user_id", "email").distinct().join(ids, "user_id")
     )
+    # A few requested users are broadcast into each table scan; all users are matched by a
+    # shuffle join after a per-identity pre-aggregation (see ``count_matches``).
+    small_ids, small_emails = fits_broadcast(ids), fits_broadcast(emails)
     out = ids
     for s in ERASURE_STEPS:
-        per_value = (
-            tables[s.table].where(F.col(s.identity).isNotNull())
-            .groupBy(F.col(s.identity).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-        )
         if s.by_email:
-            per_user = (emails.join(per_value, F.col("email") == F.col("_v"))
-                        .groupBy("user_id").agg(F.sum("_n").alias(f"s{s.step}")))
+            per_user = count_matches(tables[s.table], s.identity, emails, "email", "user_id", small_emails)
         else:
-            per_user = per_value.join(ids, F.col("_v") == F.col("user_id")).select(
-                "user_id", F.col("_n").alias(f"s{s.step}"))
-        out = out.join(per_user, "user_id", "left")
+            per_user = count_matches(tables[s.table], s.identity, ids, "user_id", "user_id", small_ids)
+        out = out.join(per_user.withColumnRenamed("_n", f"s{s.step}"), "user_id", "left")
     return out.fillna(0, subset=[f"s{s.step}" for s in ERASURE_STEPS])
 
 

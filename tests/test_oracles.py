@@ -21,3 +21,19 @@ def test_job_matches_sql(spark, name, scale):
     got_rows = got.collect()
     want = duckdb_rows(feed_dir, ORACLES[name])
     assert normalized(got_rows) == normalized(want), diff(got_rows, want)
+
+
+# Jobs that choose between a broadcast and a shuffle join by counting their identity maps.
+SIZED = ["erasure_dry_run", "user_data_footprint", "suppress_erased", "affected_rows", "validate_requests",
+         "residual_identifier_scan"]
+
+
+@pytest.mark.parametrize("name", SIZED)
+def test_shuffle_plans_match_sql(spark, name, monkeypatch):
+    from lethe.operators import erasure
+
+    monkeypatch.setattr(erasure, "BROADCAST_ROWS", 0)  # every map counts as large
+    feed_dir = scale_dir("odd")
+    got_rows = getattr(queries, name)(spark, feed_dir).collect()
+    want = duckdb_rows(feed_dir, ORACLES[name])
+    assert normalized(got_rows) == normalized(want), diff(got_rows, want)
