@@ -37,16 +37,16 @@ def connected_components(
             F.col("dst").alias("node")
         ).agg(F.min("_l").alias("_nl"))
         step = labels.join(nb, "node", "left").select(
-            "node", F.least("label", F.coalesce("_nl", "label")).alias("label")
+            "node", F.least("label", F.coalesce("_nl", "label")).alias("label"),
+            F.col("label").alias("_old"),
         )
         jumped = step.join(
             step.select(F.col("node").alias("label"), F.col("label").alias("_l2")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("_l2", "label")).alias("label"))
+        ).select("node", F.least("label", F.coalesce("_l2", "label")).alias("label"), "_old")
         new = jumped.checkpoint() if (i + 1) % checkpoint_every == 0 else jumped.cache()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
+        # The previous label travels with each row, so the test is a scan, not another join.
+        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = new.drop("_old")
         if changed == 0:
             break
     sizes = labels.groupBy(F.col("label")).agg(F.count(F.lit(1)).alias("component_size"))
