@@ -87,10 +87,10 @@ def links(prints: DataFrame) -> DataFrame:
         .select("fingerprint", "point", F.explode(F.expr(f"array({', '.join(steps)})")).alias("cell"))
         .where("cell is not null")
     )
-    shared = (
+    # Stored, so that the join below may split a cell in which very many fingerprints meet.
+    shared = stored(
         cells.groupBy("cell").agg(F.min("fingerprint").alias("lo"), F.max("fingerprint").alias("hi"))
-        .where("lo < hi").select("cell")
-    )
+        .where("lo < hi").select("cell"), "simhash-cells")
     # A value one flip away lies in the cell when the flip is in the segment where cell and
     # point differ, and sets or clears a bit as the cell asks.
     flips = F.expr(
