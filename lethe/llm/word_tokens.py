@@ -12,7 +12,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
-MAX_WORDS = 600_000  # remembered in each Python worker; later words are encoded each time
+MAX_WORDS = 300_000  # remembered in each Python worker; later words are encoded each time
 _LETTERS_THEN_MARKS = re.compile(rb"([A-Za-z\x80-\xff]+)([!-&(-/:-@\[-`{-~]+)")
 
 
