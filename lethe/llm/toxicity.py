@@ -13,13 +13,16 @@ size. Language, source and ids are no features.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lethe.llm.frames import as_bytes, map_batches, stored
 from lethe.llm.positional_index import terms
 
 BUCKETS = 1 << 20
@@ -41,13 +44,12 @@ def features(text: bytes) -> np.ndarray:
 
 
 class Rows:
-    """Documents as a sparse matrix of ones, in these columns only."""
+    """Documents as a sparse matrix of ones, from the numbers of the columns that each has."""
 
-    def __init__(self, rows: list[np.ndarray], columns: np.ndarray):
-        kept = [np.flatnonzero(np.isin(columns, r, assume_unique=True)) for r in rows]
+    def __init__(self, rows: list[np.ndarray]):
         self.count = len(rows)
-        self.row = np.repeat(np.arange(len(rows)), [len(k) for k in kept])
-        self.column = np.concatenate(kept)
+        self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+        self.column = np.concatenate(rows).astype(np.int64)
 
     def margins(self, weights: np.ndarray, bias: float) -> np.ndarray:
         return np.bincount(self.row, weights[self.column], self.count) + bias
@@ -57,31 +59,36 @@ class Rows:
         return np.append(np.bincount(self.column, by_row[self.row], columns), by_row.sum()) / self.count
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> np.ndarray:
-    """Weights by bucket, with the bias at the end, that minimize the non-negative risk."""
-    model = np.zeros(BUCKETS + 1)
+@dataclass(frozen=True)
+class Model:
+    buckets: np.ndarray  # those with a weight, in order
+    weights: np.ndarray
+    bias: float
+
+    def probability(self, text: bytes) -> float:
+        margin = self.bias + self.weights[np.isin(self.buckets, features(text), assume_unique=True)].sum()
+        return float(1 / (1 + np.exp(-margin)))
+
+
+def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], columns: int, prior: float) -> np.ndarray:
+    """A weight for each column, then the bias, that minimize the non-negative risk."""
     prior = min(max(prior, 1e-3), 0.999)
-    model[-1] = np.log(prior / (1 - prior))
+    w = np.zeros(columns + 1)
+    w[-1] = np.log(prior / (1 - prior))
     if not positive or not unlabelled:
-        return model
-    counts, others = (np.bincount(np.concatenate(x), minlength=BUCKETS) for x in (positive, unlabelled))
-    expected = others * (len(positive) / len(unlabelled))
-    columns = np.flatnonzero((counts >= MIN_POSITIVE) & (counts - expected >= MIN_EXCESS * np.sqrt(expected + 1)))
-    p, u = Rows(positive, columns), Rows(unlabelled, columns)
-    w = np.zeros(len(columns) + 1)
-    w[-1] = model[-1]
+        return w
+    p, u = Rows(positive), Rows(unlabelled)
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, EPOCHS + 1):
         sp, su = (1 / (1 + np.exp(-x.margins(w[:-1], w[-1]))) for x in (p, u))
         # Logistic loss: log(1 + exp(-g)) on toxic documents, log(1 + exp(g)) on clean ones.
         clean_risk = -np.log(np.maximum(1 - su, 1e-12)).mean() + prior * np.log(np.maximum(1 - sp, 1e-12)).mean()
-        clean = u.gradient(su, len(columns)) - prior * p.gradient(sp, len(columns))
-        g = prior * p.gradient(sp - 1, len(columns)) + clean if clean_risk >= 0 else -clean
+        clean = u.gradient(su, columns) - prior * p.gradient(sp, columns)
+        g = prior * p.gradient(sp - 1, columns) + clean if clean_risk >= 0 else -clean
         g[:-1] += DECAY * w[:-1]
         mean, square = 0.9 * mean + 0.1 * g, 0.999 * square + 0.001 * g * g
         w -= STEP * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    model[columns], model[-1] = w[:-1], w[-1]
-    return model
+    return w
 
 
 def _sampled(rows: DataFrame, most: int, confirmed: bool) -> DataFrame:
@@ -90,7 +97,7 @@ def _sampled(rows: DataFrame, most: int, confirmed: bool) -> DataFrame:
     return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("confirmed", F.lit(confirmed))
 
 
-def train(documents: DataFrame, labels: DataFrame) -> np.ndarray:
+def train(documents: DataFrame, labels: DataFrame) -> Model:
     """A model from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     Only labels of 1 are used as such; the class prior is their share among the labels. Leave out
@@ -101,27 +108,39 @@ def train(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     sample = _sampled(labels.where("toxic = 1"), MAX_POSITIVE, True).unionByName(
         _sampled(documents, MAX_UNLABELLED, False))
 
-    @F.pandas_udf("array<int>")
-    def buckets(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: features(t.encode()))
-
-    rows = (
-        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
-        .select("confirmed", buckets("text").alias("buckets")).toPandas()
+    def read(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = pa.array([features(t) for t in as_bytes(batch.column(1))], pa.list_(pa.int32()))
+        return pa.RecordBatch.from_arrays([batch.column(0), found], ["confirmed", "buckets"])
+
+    own = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
+    read_schema = "confirmed boolean, buckets array<int>"
+    rows = stored(map_batches(own.select("confirmed", "text"), read, read_schema), "toxicity-sample")
+    toxic, others = rows.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
+    expected = F.col("others") * (toxic / max(others, 1))
+    chosen = (
+        rows.select("confirmed", F.explode("buckets").alias("bucket")).groupBy("bucket")
+        .agg(F.count_if("confirmed").alias("toxic"), F.count_if(~F.col("confirmed")).alias("others"))
+        .where((F.col("toxic") >= MIN_POSITIVE) & (F.col("toxic") - expected >= MIN_EXCESS * F.sqrt(expected + 1)))
+        .select("bucket").toPandas()
     )
-    sets = rows.groupby("confirmed")["buckets"].apply(list).to_dict()
-    return fit(sets.get(True, []), sets.get(False, []), prior)
+    buckets = np.sort(chosen["bucket"].to_numpy(np.int32))
+
+    def renumber(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [np.flatnonzero(np.isin(buckets, b)).astype(np.int32) for b in batch.column(1).to_pylist()]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(columns, pa.list_(pa.int32()))], ["confirmed", "buckets"])
+
+    kept = map_batches(rows, renumber, read_schema).toPandas()
+    sets = kept.groupby("confirmed")["buckets"].apply(list).to_dict()
+    weights = fit(sets.get(True, []), sets.get(False, []), len(buckets), prior)
+    return Model(buckets, weights[:-1], float(weights[-1]))
 
 
-def score(model: np.ndarray, text: str = "text") -> Column:
+def score(model: Model, text: str = "text") -> Column:
     """The probability that the text in a column is toxic; a null text is empty."""
-    used = np.flatnonzero(model[:-1])
-    weights, bias = model[used], float(model[-1])
 
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            margins = [bias + weights[np.isin(used, features(t.encode()))].sum() for t in batch]
-            yield pd.Series(1 / (1 + np.exp(-np.array(margins, float))))
+            yield pd.Series([model.probability(t.encode()) for t in batch], dtype=float)
 
     return scores(F.coalesce(text, F.lit("")))
