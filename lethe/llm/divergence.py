@@ -20,8 +20,8 @@ TRACKED_WORDS = 10_000  # by the sketch that finds the frequent words of a langu
 MIN_SHARE = 0.001  # of the corpus's words, for a language to have a reference
 MIN_CHARACTERS = 200  # to compare character classes
 MIN_WORDS = 100  # to compare common words
-MAX_CLASS_DISTANCE = 0.35
-MAX_WORD_DISTANCE = 0.45
+MAX_CLASS_DISTANCE = 0.32
+MAX_WORD_DISTANCE = 0.31
 WINDOW = 8  # words of a repeated passage
 SPACE = r"[\\x20\\x09-\\x0D]"
 
