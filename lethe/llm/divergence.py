@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lethe.llm.frames import stored
+
 COMMON_WORDS = 20
 TRACKED_WORDS = 10_000  # by the sketch that finds the frequent words of a language
 MIN_SHARE = 0.001  # of the corpus's words, for a language to have a reference
@@ -59,10 +61,10 @@ def references(documents: DataFrame) -> DataFrame:
         docs.select("lang", F.explode(F.expr(WORDS)).alias("word")).groupBy("lang")
         .agg(F.count("*").alias("words"), F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED_WORDS})").alias("top"))
     )
-    rows = words.join(classes, "lang").select(
+    rows = stored(words.join(classes, "lang").select(
         "lang", "words", F.expr("transform(sums, x -> x / aggregate(sums, 0D, (a, b) -> a + b))").alias("class_shares"),
         F.expr("transform(top, t -> t.item)").alias("common"),
-        F.expr("transform(top, t -> t.count / words)").alias("shares"))
+        F.expr("transform(top, t -> t.count / words)").alias("shares")), "language-references")
     total = rows.agg(F.sum("words").alias("total"))
     return rows.join(F.broadcast(total), F.col("words") >= MIN_SHARE * F.col("total")).select(
         "lang", "class_shares", "common",
@@ -89,12 +91,13 @@ def quality(documents: DataFrame) -> DataFrame:
         "lines", F.expr(rf"filter(split(text, '\n'), x -> x rlike r'[^\x20\x09-\x0D]')"))
     docs = docs.select(
         "doc_id", "words", "classes", "class_shares", "common", "common_shares",
+        F.expr("array_max(transform(common, w -> octet_length(w)))").alias("reach"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("rest") - F.length(F.regexp_replace("rest", "[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.expr(f"if(size(words) < {WINDOW}, array(), transform(sequence(1, size(words) - {WINDOW - 1}), "
-               f"i -> xxhash64(slice(words, i, {WINDOW}))))").alias("windows"))
+        F.expr(f"if(size(words) < {WINDOW}, array(), transform(sequence(0, size(words) - {WINDOW}), "
+               f"i -> xxhash64({', '.join(f'words[i + {k}]' for k in range(WINDOW))})))").alias("windows"))
     # Equal windows are neighbours once sorted; most texts have none and skip the sort.
     docs = docs.withColumn("sorted", F.expr(
         "if(size(array_distinct(windows)) = size(windows), array(), "
@@ -105,7 +108,9 @@ def quality(documents: DataFrame) -> DataFrame:
     docs = docs.withColumn("n_repeat_words", F.expr(
         f"aggregate(transform(again, (x, i) -> least({WINDOW}, coalesce(get(again, i + 1) - x, {WINDOW}))), 0L, "
         "(a, b) -> a + b)"))
-    docs = docs.withColumn("found", F.expr("transform(common, w -> size(words) - size(array_remove(words, w)))"))
+    # Common words are short, so one pass leaves out most others before each is counted.
+    docs = docs.withColumn("short", F.expr("filter(words, w -> octet_length(w) <= reach)"))
+    docs = docs.withColumn("found", F.expr("transform(common, w -> size(short) - size(array_remove(short, w)))"))
     docs = docs.withColumn("found", F.expr("concat(found, array(size(words) - aggregate(found, 0, (a, b) -> a + b)))"))
     docs = docs.withColumns({
         "base_failed": F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words"),
