@@ -49,7 +49,10 @@ def connected_components(
         labels = new.drop("_old")
         if changed == 0:
             break
-    sizes = labels.groupBy(F.col("label")).agg(F.count(F.lit(1)).alias("component_size"))
+    else:
+        raise RuntimeError(f"components did not settle in {max_iterations} iterations")
+    # Checkpointed, so that the join can split the rows of a giant component over many tasks.
+    sizes = labels.groupBy(F.col("label")).agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return labels.join(sizes, "label").select(
         "node", F.col("label").alias("component"), "component_size"
     )
@@ -98,4 +101,6 @@ def pagerank(
         ranks = new.drop("_prev")
         if delta is not None and delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iterations} iterations")
     return ranks.select("node", "rank")

@@ -4,6 +4,7 @@ the others, and report a status row per table."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,9 +20,12 @@ from lethe.operators.daily import (
     upsert_facts,
 )
 from lethe.operators.erasure import suppress_incoming, suppression_maps
+from lethe.sources import fs
 from lethe.sources.store import TableStore
 from lethe.specs import AUDIT_TABLE, DIGEST_TABLE, FACT_SPECS, PROFILES, TICKETS
 
+log = logging.getLogger(__name__)
+
 STATUS_SCHEMA = (
     "table string, status string, source_rows bigint, inserted bigint, updated bigint, "
     "row_count bigint"
@@ -37,7 +41,13 @@ def _pin(store: TableStore, df: DataFrame, tag: str | None, name: str) -> DataFr
 
 
 def _write_counted(store: TableStore, table: str, merged: DataFrame, tag: str | None) -> dict:
-    """Write a merge result (with ``_origin``) and return its counts, taken during the write."""
+    """Write a merge result (with ``_origin``) and return its counts, taken during the write. A
+    repeated tag writes nothing and returns the first counts."""
+    counts = store.staging_path("merge-counts", table, tag) if tag else None
+    if tag and store.find_tag(table, tag):
+        if fs.exists(store.spark, f"{counts}/_SUCCESS"):
+            return store.spark.read.parquet(counts).first().asDict()
+        return {"updated": None, "inserted": None, "row_count": store.read(table).count()}
     obs = Observation(f"merge_{table}")
     counted = merged.observe(
         obs,
@@ -46,6 +56,9 @@ def _write_counted(store: TableStore, table: str, merged: DataFrame, tag: str |
         F.count(F.lit(1)).alias("row_count"),
     )
     store.overwrite(table, counted.drop("_origin"), tag=tag)
+    if tag:
+        row = store.spark.createDataFrame([obs.get], "updated bigint, inserted bigint, row_count bigint")
+        row.write.mode("overwrite").parquet(counts)
     return obs.get
 
 
@@ -108,6 +121,7 @@ def daily_merge(
                 m = merge_fact_feed(store, spec, raw, tag=tag)
             return (spec.table, "merged", source_rows, m["inserted"], m["updated"], m["row_count"])
         except Exception:  # one table's failure must not stop the others
+            log.exception("merging %s failed", spec.table)
             try:
                 count = store.read(spec.table).count()
             except Exception:

@@ -6,16 +6,20 @@ Order of work, chosen so that a failure at any point can be retried with the sam
    email) and the step counts under ``<store>/_staging/erasure/<run id>``. Counting again
    after a partial run would give zeros, so a retry reuses these. Staging also pins the
    emails before the profile rows that hold them are deleted.
-2. Rewrite each data table once (facts first, profiles last), each write tagged with the run
-   id so a retry skips tables already done.
+2. Rewrite each data table that holds a match once (facts first, profiles last), each write
+   tagged with the run id so a retry skips tables already done.
 3. Append six audit rows per runnable request, and the rejected requests with their reason.
-4. Purge the table files the rewrites superseded, then scan every remaining file of every
-   table for the identifiers; any residue fails the job.
+4. Purge the table files that this run wrote and superseded, then scan for the identifiers; any
+   residue fails the job. Superseded files of earlier runs are not this job's to delete: they
+   are left out of the scan and listed in the table ``files_to_delete`` for the store's owner.
+5. Delete the staged identities. The step counts stay, so a repeated run id returns them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -39,6 +43,9 @@ from lethe.sources.store import TableStore
 from lethe.specs import AUDIT_TABLE, DATA_TABLES, DIGEST_TABLE, ERASURE_STEPS, PROFILES
 
 REJECTIONS_TABLE = "erasure_rejections"
+LEFTOVERS_TABLE = "files_to_delete"  # table, path: superseded files that may hold erased data
+
+log = logging.getLogger(__name__)
 
 
 class ResidualIdentifiersError(RuntimeError):
@@ -50,15 +57,26 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def residual_scan(store: TableStore, ids: DataFrame, emails: DataFrame) -> DataFrame:
+def _fingerprint(requests: DataFrame) -> tuple[int, int]:
+    """The number of requests and an order-free hash of them."""
+    n, digest = requests.agg(
+        F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("request_seq", "user_id")), F.lit(0))).first()
+    return n, digest
+
+
+def residual_scan(
+    store: TableStore, ids: DataFrame, emails: DataFrame, leftovers: Collection[str] = (),
+) -> DataFrame:
     """(table, column, residual_rows): rows in *all* files under each table whose identity
-    column equals an erased user id or email exactly. The audit log is not scanned."""
+    column equals an erased user id or email exactly. The audit log is not scanned, and of the
+    tables in ``leftovers`` only the current files are."""
     small = {False: fits_broadcast(ids), True: fits_broadcast(emails)}
     parts = []
     for s in ERASURE_STEPS:
         values = (emails.select(F.col("email").alias("_v")) if s.by_email
                   else ids.select(F.col("user_id").alias("_v"))).distinct()
-        matched = count_matches(store.scan_all_files(s.table), s.identity,
+        files = store.read(s.table) if s.table in leftovers else store.scan_all_files(s.table)
+        matched = count_matches(files, s.identity,
                                 values.withColumn("_all", F.lit(0)), "_v", "_all", small[s.by_email])
         parts.append(
             matched.agg(F.sum("_n").alias("_n")).select(
@@ -84,16 +102,28 @@ def erase_requests(
     """Erase every runnable request in ``requests`` (request_seq, user_id) with one rewrite per
     table; the tables and counts equal running the requests one by one in ``request_seq``
     order. Returns six rows per runnable request (request_seq, user_id, step, table, action,
-    rows_affected)."""
+    rows_affected).
+
+    Use a new ``run_id`` for new requests; the same one retries a run, and raises ValueError
+    when its requests have changed."""
     spark = store.spark
     stage = store.staging_path("erasure", run_id)
     report_path = f"{stage}/report"
+    columns = ["request_seq", "user_id", "step", "table", "action", "rows_affected"]
+    requests = requests.select("request_seq", "user_id")
+    wanted = _fingerprint(requests)
     fresh = not fs.exists(spark, f"{report_path}/_SUCCESS")
+    if fresh:
+        _stage(spark.createDataFrame([wanted], "n bigint, digest bigint"), f"{stage}/requests")
+    elif tuple(spark.read.parquet(f"{stage}/requests").first()) != wanted:
+        raise ValueError(f"run id {run_id!r} was used for other requests")
+    elif fs.exists(spark, f"{stage}/done/_SUCCESS"):
+        return spark.read.parquet(report_path).select(columns)
     if fresh:
         tables = {t: store.read(t) for t in DATA_TABLES}
         profiles = tables["dim_user_profile"]
         validated = _stage(
-            validate_requests(requests.select("request_seq", "user_id"), profiles),
+            validate_requests(requests, profiles),
             f"{stage}/validated",
         )
         ids = _stage(first_request_per_user(runnable(validated)), f"{stage}/ids")
@@ -115,11 +145,13 @@ def erase_requests(
     erased = tombstone_tables(tables, _sized(ids), _sized(emails))
     # The fact tables are independent and rewritten together; the profile dimension goes
     # last, only once every fact table is done.
-    facts = [t for t in DATA_TABLES if t != PROFILES.table]
-    with ThreadPoolExecutor(max_workers=len(facts)) as pool:
+    matched = {r[0] for r in report.where("rows_affected > 0").select("table").distinct().collect()}
+    facts = [t for t in DATA_TABLES if t != PROFILES.table and t in matched]
+    with ThreadPoolExecutor(max_workers=len(DATA_TABLES)) as pool:
         for f in [pool.submit(store.overwrite, t, erased[t], run_id) for t in facts]:
             f.result()
-    store.overwrite(PROFILES.table, erased[PROFILES.table], tag=run_id)
+    if PROFILES.table in matched:
+        store.overwrite(PROFILES.table, erased[PROFILES.table], tag=run_id)
 
     store.append(AUDIT_TABLE, conform_audit(audit_rows(report, run_time)), tag=run_id)
     rejected = validated.where(F.col("status").isin(*REJECTED)).withColumn(
@@ -130,17 +162,27 @@ def erase_requests(
         identities = spark.read.parquet(f"{stage}/identities")
         store.append(DIGEST_TABLE, email_digests(ids, identities, salt), tag=run_id)
 
+    leftovers: list[tuple[str, str]] = []
     if purge:
         for t in DATA_TABLES:
             store.purge(t)
+            leftovers += [(t, path) for path in store.superseded(t)]
+    if leftovers:
+        log.warning("%d superseded entries of earlier runs may hold erased data; see the table %s",
+                    len(leftovers), LEFTOVERS_TABLE)
+        store.append(LEFTOVERS_TABLE, spark.createDataFrame(leftovers, "table string, path string"), tag=run_id)
     if verify:
-        residue = _stage(residual_scan(store, ids, emails), f"{stage}/residue")
+        residue = _stage(residual_scan(store, ids, emails, {t for t, _ in leftovers}), f"{stage}/residue")
         left = residue.where(F.col("residual_rows") > 0).count()
         if left:
             raise ResidualIdentifiersError(
                 f"{left} identity columns still hold erased identifiers; see {stage}/residue"
             )
-    return report.select("request_seq", "user_id", "step", "table", "action", "rows_affected")
+        if fresh:  # staged by this call, so it may delete them
+            _stage(spark.createDataFrame([(True,)], "done boolean"), f"{stage}/done")
+            for name in ("validated", "ids", "identities", "emails"):
+                fs.delete_tree(spark, f"{stage}/{name}")
+    return report.select(columns)
 
 
 def residue_of(store: TableStore, run_id: str) -> DataFrame:

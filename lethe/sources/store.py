@@ -132,6 +132,13 @@ class TableStore:
                 self._written.discard(p)
         return doomed
 
+    def superseded(self, table: str) -> list[str]:
+        """Entries on disk that no longer make up the table. ``purge`` deletes those of this run;
+        what an earlier run left is for the store's owner to delete."""
+        live = {p.rsplit("/", 1)[1] for p in self.live_paths(table)}
+        base = self.table_path(table)
+        return [f"{base}/{n}" for n in fs.list_dirs(self.spark, base) if _ENTRY.match(n) and n not in live]
+
     def scan_all_files(self, table: str) -> DataFrame:
         """Every data file under the table, whichever version it belongs to."""
         return (
