@@ -45,22 +45,25 @@ def activity_features(messages: DataFrame, articles: DataFrame, engagements: Dat
     )
 
 
+OUTLIER = 6.0
+
+
 def activity_clusters(messages: DataFrame, articles: DataFrame, engagements: DataFrame,
                       k: int = 4, seed: int = 7) -> DataFrame:
     """K-means (Spark ML, distributed) over standardised activity features. Output per user:
-    cluster, actions, actions per active day, and ``automation_like`` for the cluster with
-    the highest mean daily intensity."""
+    cluster, actions, actions per active day, and ``automation_like``: whether the account's
+    volume is an outlier, which no user may be. Volumes are compared as logarithms: an outlier
+    is ``OUTLIER`` standard deviations above the mean."""
     feats = activity_features(messages, articles, engagements).cache()
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
     out = model.transform(scaled).select(
         "user_id", F.col("cluster").cast("int"), "actions",
-        (F.col("actions") / F.col("active_days")).alias("actions_per_day"), "log_per_day",
+        (F.col("actions") / F.col("active_days")).alias("actions_per_day"),
     )
-    intensity = out.groupBy("cluster").agg(F.avg("log_per_day").alias("_i"))
-    top = intensity.orderBy(F.col("_i").desc()).limit(1).select(F.col("cluster").alias("_top"))
-    return out.join(F.broadcast(top), F.col("cluster") == F.col("_top"), "left").select(
+    usual = out.agg(F.avg(F.log1p("actions")).alias("_mean"), F.stddev_pop(F.log1p("actions")).alias("_spread"))
+    return out.join(F.broadcast(usual)).select(
         "user_id", "cluster", "actions", "actions_per_day",
-        F.col("_top").isNotNull().alias("automation_like"),
+        ((F.col("_spread") > 0) & (F.log1p("actions") > F.col("_mean") + OUTLIER * F.col("_spread"))).alias("automation_like"),
     )
