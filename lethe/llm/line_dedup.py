@@ -162,7 +162,7 @@ def _maybe_repeated(index: LineIndex, references: DataFrame) -> DataFrame:
                 hit[mine] = tables[int(s)].contains(k0[mine].view(np.uint64))
         return batch.filter(pa.array(hit))
 
-    return map_batches(references, make, "k0 bigint, k1 bigint, doc_id bigint")
+    return map_batches(references.select(*KEY, "doc_id"), make, "k0 bigint, k1 bigint, doc_id bigint")
 
 
 def _rewritten(text: str, keys: np.ndarray | None, min_characters: int) -> tuple[str, int, int]:

@@ -206,10 +206,16 @@ def fit(counts: list[tuple[int, int, int, float]]) -> Field:
                 seen[a, b] += n
         seen += seen.T.copy()
         if kind:
-            # A token that no pattern recognizes says nothing against its likeness.
-            seen[0, :], seen[:, 0] = seen[1:, 1:].mean(), seen[1:, 1:].mean()
-        joint = seen / seen.sum()
-        pairs[kind] = np.log(joint / np.outer(joint.sum(axis=1), joint.sum(axis=0)))
+            # What a pattern misses is no evidence that a likeness is something else, so being no
+            # entity beside an entity counts as two different entities do.
+            same = np.eye(LABELS, dtype=bool)
+            inner = seen[1:, 1:]
+            seen[0, 0] = inner[same[1:, 1:]].mean()
+            seen[0, 1:] = seen[1:, 0] = inner[~same[1:, 1:]].mean()
+            pairs[kind] = np.log(seen / np.sqrt(np.outer(seen[same], seen[same])))
+        else:
+            joint = seen / seen.sum()
+            pairs[kind] = np.log(joint / np.outer(joint.sum(axis=1), joint.sum(axis=0)))
     return Field(weights, pairs)
 
 
