@@ -2,21 +2,15 @@
 inside whole-stage code generation."""
 
 from lethe.functions.columns import (
-    blank_or_null,
     email_domain,
     normal_form,
-    null_safe_equal_all,
-    row_text,
     tombstone_where,
 )
 from lethe.functions.timeparse import parse_event_time
 
 __all__ = [
-    "blank_or_null",
     "email_domain",
     "normal_form",
-    "null_safe_equal_all",
     "parse_event_time",
-    "row_text",
     "tombstone_where",
 ]

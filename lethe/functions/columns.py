@@ -19,11 +19,6 @@ def tombstone_where(hit: Column, columns: Iterable[str]) -> dict[str, Column]:
     return {c: F.when(hit, F.lit(TOMBSTONE)).otherwise(F.col(c)) for c in columns}
 
 
-def blank_or_null(c: Column) -> Column:
-    """NULL, empty, or only white space."""
-    return c.isNull() | c.rlike(r"^\s*$")
-
-
 def normal_form(c: Column) -> Column:
     """Trimmed of white space and lower-cased; used to spot near-miss identifiers."""
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
@@ -34,23 +29,6 @@ def email_domain(c: Column) -> Column:
     return F.when(c.contains("@"), F.lower(F.trim(F.substring_index(c, "@", -1))))
 
 
-def null_safe_equal_all(left: dict[str, Column], right: dict[str, Column]) -> Column:
-    """All named columns equal, NULL equal to NULL."""
-    cond = F.lit(True)
-    for name, lcol in left.items():
-        cond = cond & lcol.eqNullSafe(right[name])
-    return cond
-
-
-def row_text(columns: Iterable[str]) -> Column:
-    """A struct of the columns cast to text, for ordering rows by 'columns as text, NULL lowest'.
-
-    Struct ordering compares fields in order, with NULL below any value, and strings by UTF-8
-    bytes, which is the same order as Unicode code points.
-    """
-    return F.struct(*[F.col(c).cast("string").alias(c) for c in columns])
-
-
 def hash_draw(seed: int, *cols: str | Column) -> Column:
     """A uniform number in [0, 1) fixed by the seed and the values of ``cols``.
 

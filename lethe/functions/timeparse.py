@@ -34,8 +34,3 @@ def parse_event_time(text: Column | str) -> Column:
         F.rpad(frac, 6, "0"),
     )
     return F.when(s.rlike(EVENT_TIME_PATTERN), canonical.try_cast("timestamp_ntz"))
-
-
-def parses(text: Column | str) -> Column:
-    """True when non-NULL text parses under the rule."""
-    return parse_event_time(text).isNotNull()

@@ -252,27 +252,42 @@ def request_report(runnable_requests: DataFrame, counts: DataFrame) -> DataFrame
 
 
 def _flag(df: DataFrame, col: str, values: DataFrame, value_col: str, flag: str) -> DataFrame:
-    v = values.select(F.col(value_col).alias(f"_k_{flag}")).distinct().withColumn(flag, F.lit(True))
+    """Mark the rows whose ``col`` is among ``values``, which must not repeat. They are joined as
+    they are: Spark splits a hot identity only where neither side is aggregated just before."""
+    v = values.select(F.col(value_col).alias(f"_k_{flag}")).withColumn(flag, F.lit(True))
     return df.join(v, F.col(col) == F.col(f"_k_{flag}"), "left").drop(f"_k_{flag}")
 
 
+def _flag_steps(table: str, df: DataFrame, ids: DataFrame, emails: DataFrame) -> DataFrame:
+    """``df`` with a column ``_hit<step>`` for each erasure step of ``table``, NULL on other rows."""
+    for s in steps_for(table):
+        values, key = (emails, "email") if s.by_email else (ids, "user_id")
+        df = _flag(df, s.identity, values, key, f"_hit{s.step}")
+    return df
+
+
+def count_reached(
+    table: str, df: DataFrame, ids: DataFrame, emails: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """``source_rows`` and ``suppressed_rows`` of ``df``, per value of ``by``: all rows, and those
+    that some erasure step changes or drops, each counted once."""
+    reached = reduce(lambda a, b: a | b, [F.col(f"_hit{s.step}").isNotNull() for s in steps_for(table)])
+    return _flag_steps(table, df, ids, emails).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("source_rows"), F.count_if(reached).alias("suppressed_rows"))
+
+
 def tombstone_tables(
     tables: dict[str, DataFrame], ids: DataFrame, emails: DataFrame
 ) -> dict[str, DataFrame]:
     """Every table after erasing all users in ``ids`` (column ``user_id``) and tickets filed
-    from ``emails`` (column ``email``); one pass per table."""
+    from ``emails`` (column ``email``), neither with repeated values; one pass per table."""
     out = {}
     for table, df in tables.items():
         steps = steps_for(table)
         if not steps:
             out[table] = df
             continue
-        flagged = df
-        for s in steps:
-            if s.by_email:
-                flagged = _flag(flagged, s.identity, emails, "email", f"_hit{s.step}")
-            else:
-                flagged = _flag(flagged, s.identity, ids, "user_id", f"_hit{s.step}")
+        flagged = _flag_steps(table, df, ids, emails)
         if any(s.action == "DELETE" for s in steps):
             s = steps[0]
             out[table] = flagged.where(F.col(f"_hit{s.step}").isNull()).select(df.columns)
@@ -351,14 +366,18 @@ def suppression_maps(
         p.where(F.col("email").isNotNull()).join(ids, "user_id").select("email") for p in profile_sources
     ])
     if digests is not None and incoming_tickets is not None and salt is not None:
-        seen = incoming_tickets.where(F.col("requester_email").isNotNull()).select(
-            F.col("requester_email").alias("email")).distinct()
-        hashed = seen.withColumn("email_digest", F.sha2(F.concat(F.lit(salt), F.col("email")), 256))
-        known = digests.select("email_digest").distinct()
-        emails = emails.unionByName(hashed.join(known, "email_digest", "left_semi").select("email"))
+        emails = emails.unionByName(digested_emails(incoming_tickets, digests, salt))
     return ids, emails.distinct()
 
 
+def digested_emails(incoming_tickets: DataFrame, digests: DataFrame, salt: str) -> DataFrame:
+    """(email): the distinct requester emails whose salted digest is among ``digests``."""
+    seen = incoming_tickets.where(F.col("requester_email").isNotNull()).select(
+        F.col("requester_email").alias("email")).distinct()
+    hashed = seen.withColumn("email_digest", F.sha2(F.concat(F.lit(salt), F.col("email")), 256))
+    return hashed.join(digests.select("email_digest"), "email_digest", "left_semi").select("email")
+
+
 def suppress_incoming(
     tables: dict[str, DataFrame], ids: DataFrame, emails: DataFrame
 ) -> dict[str, DataFrame]:
@@ -408,12 +427,13 @@ def email_digests(ids: DataFrame, profiles: DataFrame, salt: str) -> DataFrame:
 
 def erased_users_from_audit(audit: DataFrame) -> DataFrame:
     """Distinct user ids named in the audit log, leaving out NULL, blank and tombstone ids."""
-    uid = F.col("target_user_id")
-    return (
-        audit.where(uid.isNotNull() & ~uid.rlike(r"^\s*$") & (uid != F.lit(TOMBSTONE)))
-        .select(uid.alias("user_id"))
-        .distinct()
-    )
+    return audit.where(names_a_user("target_user_id")).select(F.col("target_user_id").alias("user_id")).distinct()
+
+
+def names_a_user(column: str) -> Column:
+    """The value is not NULL, blank or the tombstone."""
+    uid = F.col(column)
+    return uid.isNotNull() & ~uid.rlike(r"^\s*$") & (uid != F.lit(TOMBSTONE))
 
 
 __all__ = [
@@ -425,6 +445,7 @@ __all__ = [
     "anonymize_sent_messages",
     "anonymize_tickets",
     "batch_counts",
+    "count_reached",
     "count_suppressed",
     "suppress_incoming",
     "suppression_maps",

@@ -10,9 +10,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lethe.sources.store import TableStore
-from lethe.operators.erasure import suppress_incoming, suppression_maps
+from lethe.operators.erasure import count_reached, suppress_incoming, suppression_maps
 from lethe.specs import ALL_SPECS, AUDIT_TABLE, DIGEST_TABLE, PROFILES, TICKETS, FeedSpec
 
 
@@ -64,22 +65,34 @@ def full_reload(
 
     With ``suppress``, the erasure rules are applied to the feeds for every user in the
     store's audit log before anything is written, so a reload does not bring erased people
-    back; ``salt`` lets ticket emails be recognised by the digests earlier erasures stored.
+    back; ``salt`` lets ticket emails be recognised by the digests earlier erasures stored. The
+    report then also counts the ``suppressed_rows``: feed rows that the rules changed or dropped.
 
     The five writes are independent Spark jobs submitted together, so small tables do not
     leave the cluster idle while a large one finishes; the first failure is raised.
     """
     tables = {spec.table: prepare_for_table(spec, feeds[spec.feed], load_time) for spec in ALL_SPECS}
-    if suppress and store.exists(AUDIT_TABLE):
-        digests = store.read(DIGEST_TABLE) if store.exists(DIGEST_TABLE) else None
-        ids, emails = suppression_maps(
-            store.read(AUDIT_TABLE), [feeds[PROFILES.feed]], feeds[TICKETS.feed], digests, salt)
-        tables = suppress_incoming(tables, ids, emails)
-    with ThreadPoolExecutor(max_workers=len(ALL_SPECS)) as pool:
-        futures = [pool.submit(store.overwrite, spec.table, tables[spec.table], tag) for spec in ALL_SPECS]
-        for f in futures:
-            f.result()
-    return table_row_counts(store)
+    if not (suppress and store.exists(AUDIT_TABLE)):
+        _replace(store, tables, tag)
+        return table_row_counts(store)
+    digests = store.read(DIGEST_TABLE) if store.exists(DIGEST_TABLE) else None
+    ids, emails = suppression_maps(
+        store.read(AUDIT_TABLE), [feeds[PROFILES.feed]], feeds[TICKETS.feed], digests, salt)
+    with store.pinned(ids=ids, emails=emails) as (ids, emails):
+        _replace(store, suppress_incoming(tables, ids, emails), tag)
+        reached = reduce(DataFrame.unionByName, [
+            count_reached(t, df, ids, emails).select(F.lit(t).alias("table"), "suppressed_rows")
+            for t, df in tables.items()])
+        suppressed = {r["table"]: r["suppressed_rows"] for r in reached.collect()}  # one row per table
+    per_table = F.coalesce(*[F.when(F.col("table") == t, F.lit(n)) for t, n in suppressed.items()], F.lit(0))
+    return table_row_counts(store).select(
+        "table", "row_count", per_table.cast("bigint").alias("suppressed_rows"), "loaded")
+
+
+def _replace(store: TableStore, tables: Mapping[str, DataFrame], tag: str | None) -> None:
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for written in [pool.submit(store.overwrite, t, df, tag) for t, df in tables.items()]:
+            written.result()
 
 
 def table_row_counts(store: TableStore, tables: list[str] | None = None) -> DataFrame:
@@ -97,3 +110,15 @@ def table_row_counts(store: TableStore, tables: list[str] | None = None) -> Data
     ]
     counts = reduce(DataFrame.unionByName, parts)
     return counts.select("table", "row_count", (F.col("row_count") > 0).alias("loaded"))
+
+
+def rows_as_text(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table, values) for every row: its feed columns as text, times to the microsecond."""
+    def text(f) -> Column:
+        if isinstance(f.dataType, T.TimestampNTZType):
+            return F.date_format(f.name, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return F.col(f.name).cast("string")
+
+    return reduce(DataFrame.unionByName, [
+        tables[s.table].select(F.lit(s.table).alias("table"), F.array(*map(text, s.schema.fields)).alias("values"))
+        for s in ALL_SPECS])

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,7 +21,7 @@ from lethe.operators.daily import (
 from lethe.operators.erasure import suppress_incoming, suppression_maps
 from lethe.sources import fs
 from lethe.sources.store import TableStore
-from lethe.specs import AUDIT_TABLE, DIGEST_TABLE, FACT_SPECS, PROFILES, TICKETS
+from lethe.specs import ALL_SPECS, AUDIT_TABLE, DIGEST_TABLE, PROFILES, TICKETS
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +31,6 @@ STATUS_SCHEMA = (
 )
 
 
-def _pin(store: TableStore, df: DataFrame, tag: str | None, name: str) -> DataFrame:
-    """Write ``df`` to the store's staging area and read it back, so later table writes
-    cannot change what it holds."""
-    path = store.staging_path("suppress", tag or uuid.uuid4().hex, name)
-    df.write.mode("overwrite").parquet(path)
-    return store.spark.read.parquet(path)
-
-
 def _write_counted(store: TableStore, table: str, merged: DataFrame, tag: str | None) -> dict:
     """Write a merge result (with ``_origin``) and return its counts, taken during the write. A
     repeated tag writes nothing and returns the first counts."""
@@ -96,20 +87,26 @@ def daily_merge(
     With ``suppress``, the erasure rules are applied to the daily rows for every user in the
     store's audit log before they are merged. Their emails come from the daily profiles, the
     loaded dimension while it still holds them, and, with ``salt``, the stored digests."""
-    specs = (*FACT_SPECS, PROFILES)
-    incoming = {spec.table: daily_feeds[spec.daily_feed] for spec in specs}
-    if suppress and store.exists(AUDIT_TABLE):
-        sources = [daily_feeds[PROFILES.daily_feed]]
-        if store.exists(PROFILES.table):
-            sources.append(store.read(PROFILES.table).select("user_id", "email"))
-        digests = store.read(DIGEST_TABLE) if store.exists(DIGEST_TABLE) else None
-        ids, emails = suppression_maps(
-            store.read(AUDIT_TABLE), [p.select("user_id", "email") for p in sources],
-            daily_feeds[TICKETS.daily_feed], digests, salt)
-        # Pinned before any table changes: the dimension being merged is one of the sources.
-        ids = _pin(store, ids, tag, "ids")
-        emails = _pin(store, emails, tag, "emails")
-        incoming = suppress_incoming(incoming, ids, emails)
+    incoming = {spec.table: daily_feeds[spec.daily_feed] for spec in ALL_SPECS}
+    if not (suppress and store.exists(AUDIT_TABLE)):
+        return _merge_all(store, daily_feeds, incoming, load_time, scd2, tag)
+    sources = [daily_feeds[PROFILES.daily_feed]]
+    if store.exists(PROFILES.table):
+        sources.append(store.read(PROFILES.table).select("user_id", "email"))
+    digests = store.read(DIGEST_TABLE) if store.exists(DIGEST_TABLE) else None
+    ids, emails = suppression_maps(
+        store.read(AUDIT_TABLE), [p.select("user_id", "email") for p in sources],
+        daily_feeds[TICKETS.daily_feed], digests, salt)
+    # Pinned before any table changes: the dimension being merged is one of the sources.
+    with store.pinned(ids=ids, emails=emails) as (ids, emails):
+        return _merge_all(store, daily_feeds, suppress_incoming(incoming, ids, emails), load_time, scd2, tag)
+
+
+def _merge_all(
+    store: TableStore, daily_feeds: Mapping[str, DataFrame], incoming: Mapping[str, DataFrame],
+    load_time: dt.datetime, scd2: bool, tag: str | None,
+) -> DataFrame:
+    """Merge the ``incoming`` rows of every table; ``daily_feeds`` are the rows as they arrived."""
 
     def merge_one(spec) -> tuple:
         raw = incoming[spec.table]
@@ -130,6 +127,6 @@ def daily_merge(
 
     # The tables are independent, so their merges are submitted together and small tables
     # do not leave the cluster idle while a large one finishes.
-    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        rows = list(pool.map(merge_one, specs))
+    with ThreadPoolExecutor(max_workers=len(ALL_SPECS)) as pool:
+        rows = list(pool.map(merge_one, ALL_SPECS))
     return store.spark.createDataFrame(rows, STATUS_SCHEMA)

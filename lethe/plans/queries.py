@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.functions.columns import hash_draw
-from lethe.operators import analytics, audit, daily, erasure, graph, loading, quality, sketches, text_scan
+from lethe.operators import analytics, audit, daily, erasure, graph, loading, quality, relapse, sketches, text_scan
 from lethe.plans import defaults as D
+from lethe.plans import fact_repairs
 from lethe.plans.daily_job import daily_merge as run_daily_merge
 from lethe.plans.daily_job import merge_fact_feed, merge_profile_feed
 from lethe.plans.erasure_job import erase_requests, erase_user as run_erase_user, residue_of
@@ -65,9 +66,11 @@ def reloaded_store(spark: SparkSession, feed_dir: str, name: str, load_time=D.LO
 def default_user(spark: SparkSession, feed_dir: str) -> str | None:
     """The user of the first accepted erasure request: the person single-user jobs act on
     when no user is given."""
-    validated = erasure.validate_requests(
-        erasure_requests(spark, feed_dir), read_feed(spark, feed_dir, "user_profiles")
-    )
+    return first_accepted(erasure_requests(spark, feed_dir), read_feed(spark, feed_dir, "user_profiles"))
+
+
+def first_accepted(requests: DataFrame, profiles: DataFrame) -> str | None:
+    validated = erasure.validate_requests(requests, profiles)
     row = validated.where(F.col("status") == "accepted").orderBy("request_seq").select("user_id").first()
     return row[0] if row else None
 
@@ -373,16 +376,64 @@ def erasure_spot_check_sample(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def suppress_erased(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Reload the tables and merge the daily feeds without the people erased before, and count
+    the incoming rows that each erasure rule changed or dropped."""
     ids = erasure.erased_users_from_audit(erasure_audit(spark, feed_dir))
-    profiles = read_historical(spark, feed_dir, PROFILES)
-    emails = profiles.where(F.col("email").isNotNull()).join(ids, "user_id").select("email")
-    hist = loaded_tables(spark, feed_dir)
-    dailies = {s.table: daily.align_daily(s, read_feed(spark, feed_dir, s.daily_feed)) for s in ALL_SPECS}
-    return (
-        erasure.count_suppressed(hist, ids, emails).withColumn("source", F.lit("historical"))
-        .unionByName(erasure.count_suppressed(dailies, ids, emails).withColumn("source", F.lit("daily")))
-        .select("source", "step", "table", "action", "rows_affected")
-    )
+    feeds, dailies = historical(spark, feed_dir), daily_feeds(spark, feed_dir)
+    profiles = feeds[PROFILES.feed]
+    emails = profiles.where(F.col("email").isNotNull()).join(ids, "user_id").select("email").distinct()
+    store = TableStore(spark, new_run_root(spark, "suppress_erased"))
+    store.overwrite(AUDIT_TABLE, erasure_audit(spark, feed_dir))
+    with store.pinned(ids=ids, emails=emails) as (ids, emails):
+        old = {s.table: feeds[s.feed] for s in ALL_SPECS}
+        new = {s.table: dailies[s.daily_feed] for s in ALL_SPECS}
+        report = store.overwrite("suppressed_rows", (
+            erasure.count_suppressed(old, ids, emails).withColumn("source", F.lit("historical"))
+            .unionByName(erasure.count_suppressed(new, ids, emails).withColumn("source", F.lit("daily")))
+            .select("source", "step", "table", "action", "rows_affected")))
+        old = erasure.suppress_incoming(old, ids, emails)
+        new = erasure.suppress_incoming(new, ids, emails)
+        loading.full_reload(store, {s.feed: old[s.table] for s in ALL_SPECS}, D.LOAD_TIME)
+        run_daily_merge(store, {s.daily_feed: new[s.table] for s in ALL_SPECS}, D.DAILY_LOAD_TIME)
+    return spark.read.parquet(report)
+
+
+def suppressed_reload(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """A full reload that keeps erased people out, with the rows changed or dropped per table."""
+    store = TableStore(spark, new_run_root(spark, "suppressed_reload"))
+    store.overwrite(AUDIT_TABLE, erasure_audit(spark, feed_dir))
+    return loading.full_reload(store, historical(spark, feed_dir), D.LOAD_TIME, suppress=True)
+
+
+def erasure_relapse_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Erased people who have rows again after a reload and a daily merge without suppression."""
+    store = reloaded_store(spark, feed_dir, "erasure_relapse")
+    run_daily_merge(store, daily_feeds(spark, feed_dir), D.DAILY_LOAD_TIME)
+    tables = {s.table: store.read(s.table) for s in ALL_SPECS}
+    erased = relapse.erasure_times(store.read(AUDIT_TABLE))
+    with store.pinned(erased=erased, emails=relapse.profile_emails(tables[PROFILES.table], erased)) as (erased, emails):
+        report = store.overwrite("erasure_relapses", relapse.relapse_report(tables, erased, emails))
+    return spark.read.parquet(report)
+
+
+def _loaded_facts(spark: SparkSession, feed_dir: str, name: str) -> TableStore:
+    store = TableStore(spark, new_run_root(spark, name))
+    for spec in FACT_SPECS:
+        store.overwrite(spec.table, read_historical(spark, feed_dir, spec))
+    return store
+
+
+def repair_identities(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return fact_repairs.repair_identities(
+        _loaded_facts(spark, feed_dir, "repair_identities"), read_historical(spark, feed_dir, PROFILES))
+
+
+def redact_mentions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Redact everybody with an accepted erasure request or a past erasure from the free texts."""
+    people = _validated(spark, feed_dir).where(F.col("status") == "accepted").select("user_id").unionByName(
+        erasure.erased_users_from_audit(erasure_audit(spark, feed_dir)))
+    return fact_repairs.redact_mentions(
+        _loaded_facts(spark, feed_dir, "redact_mentions"), read_historical(spark, feed_dir, PROFILES), people)
 
 
 def erased_identity_digests(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -7,10 +7,13 @@ feeds stay all-text, named by their header, and are parsed later by the daily op
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lethe.functions.timeparse import parse_event_time
 from lethe.specs import FeedSpec
 
 
@@ -43,27 +46,44 @@ def read_historical(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataF
     return bind_by_position(read_feed(spark, feed_dir, spec.feed), spec.schema)
 
 
-def csv_typed_scan(
-    spark: SparkSession, path: str, schema: T.StructType, escape: str | None = None
-) -> DataFrame:
-    """A CSV folder with a header, quoted line breaks and a fixed schema bound by position.
+def _csv(spark: SparkSession, columns: list[str], paths: str | list[str], escape: str) -> DataFrame:
+    """CSV files with a header and quoted line breaks, read as text by position. Short rows are
+    padded with NULL and surplus fields dropped. A file with quoted line breaks is read by one
+    task, so a folder of many files gives the parallelism."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return spark.read.schema(schema).options(
+        header=True, multiLine=True, escape=escape, recursiveFileLookup=True).csv(paths)
 
-    Empty fields become NULL, bad timestamps become NULL, short rows are padded and extra
-    fields dropped. ``escape='"'`` reads doubled quotes inside quoted values correctly.
-    Multi-line CSV files are not split, so a folder of many files gives the parallelism.
-    """
-    reader = spark.read.schema(schema).option("header", True).option("multiLine", True)
-    if escape is not None:
-        reader = reader.option("escape", escape)
-    return reader.csv(path)
-
-
-def csv_header_scan(spark: SparkSession, path: str, escape: str | None = None) -> DataFrame:
-    """A CSV folder read as text, columns named by the header."""
-    reader = spark.read.option("header", True).option("multiLine", True)
-    if escape is not None:
-        reader = reader.option("escape", escape)
-    return reader.csv(path)
+
+def csv_typed_scan(spark: SparkSession, path: str, schema: T.StructType, escape: str = "\\") -> DataFrame:
+    """A folder of CSV files bound to a fixed schema by position, whatever their headers say.
+
+    Empty fields, quoted or not, become NULL, and so do times that do not parse. ``escape`` is the
+    character before a quote inside a quoted value; ``'"'`` reads doubled quotes."""
+    values = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in schema.fields}
+    return _csv(spark, schema.names, path, escape).select([
+        (parse_event_time(values[f.name]) if isinstance(f.dataType, T.TimestampNTZType)
+         else values[f.name].cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
+def file_name(root: str) -> Column:
+    """The path of a row's file below the folder ``root``."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring_index(path, urlsplit(root).path.rstrip("/") + "/", -1)
+
+
+def csv_header_scan(
+    spark: SparkSession, root: str, files: list[str], header: list[str], columns: list[str], escape: str = "\\"
+) -> DataFrame:
+    """CSV files below ``root`` that share one header: the wanted ``columns`` as text, found by
+    name, with empty fields as NULL. ``source_file`` and ``landed_at`` name each row's file and
+    its modification time."""
+    positions = [f"_{i}" for i in range(len(header))]
+    rows = _csv(spark, positions, [f"{root.rstrip('/')}/{f}" for f in files], escape)
+    return rows.select(
+        *[F.nullif(F.col(positions[header.index(c)]), F.lit("")).alias(c) for c in columns],
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        file_name(root).alias("source_file"))
 
 
 # Writer options that make a CSV round trip exact: keep surrounding spaces and microseconds.

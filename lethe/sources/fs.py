@@ -1,6 +1,6 @@
 """File-system calls on the cluster's storage (HDFS, object stores, local), through the Hadoop
-FileSystem that Spark already holds. Only listing, existence checks, small marker files and
-deletion of folders this package wrote are needed."""
+FileSystem that Spark already holds. Only listing, existence checks and deletion of
+folders this package wrote are needed."""
 
 from __future__ import annotations
 
@@ -30,30 +30,3 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def delete_tree(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file (overwriting), e.g. a commit marker."""
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()

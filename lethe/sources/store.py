@@ -19,6 +19,8 @@ from __future__ import annotations
 import re
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -150,3 +152,16 @@ class TableStore:
         """A folder outside every table for staged inputs and counts (names starting with '_'
         are skipped by Spark's file listing, so table scans never see it)."""
         return "/".join([self.root, "_staging", *parts])
+
+    @contextmanager
+    def pinned(self, **frames: DataFrame) -> Iterator[list[DataFrame]]:
+        """The frames written to a fresh staging folder and read back, in the given order. Table
+        writes inside the block cannot change what they hold, and Spark can split hot keys when
+        it joins them. They are deleted when the block ends, as they may hold personal data."""
+        base = self.staging_path("pinned", uuid.uuid4().hex)
+        try:
+            for name, df in frames.items():
+                df.write.parquet(f"{base}/{name}")
+            yield [self.spark.read.parquet(f"{base}/{name}") for name in frames]
+        finally:
+            fs.delete_tree(self.spark, base)

@@ -35,10 +35,6 @@ class FeedSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    @property
-    def text_columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields if f.name not in self.key]
-
 
 def _schema(ddl: str) -> T.StructType:
     fields = []
