@@ -130,7 +130,8 @@ def _windows(documents: DataFrame, samples: DataFrame) -> DataFrame:
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(doc_id, version, first, last): runs of windows that also occur elsewhere."""
     parsed = stored(factors(documents), "repeats-factors")
-    anchors = parsed.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored before the join: Spark splits a frequent anchor only if neither side is aggregated just before.
+    anchors = stored(parsed.groupBy("anchor").count().where("count > 1").select("anchor"), "repeats-anchors")
     shared = stored(parsed.join(anchors, "anchor"), "repeats-shared")
     kinds = stored(
         shared.groupBy("anchor", "factor")
