@@ -315,3 +315,16 @@ def test_pii_text_detector_flags_emails_phones_and_mentions(spark):
     assert got["m3"].mentions == 1 and got["m3"].kinds == "mention"
     assert got["m7"].kinds == "email,phone,mention"
     assert all(r.table == "fact_dms" and r.column == "message_text" for r in got.values())
+
+
+def test_identifiers_are_found_among_many_at_signs(spark):
+    from lethe.operators.text_scan import find_identifiers
+
+    # Made up for the test.
+    names = [("u1", "ana@example.org"), ("u2", "@bo"), ("u3", "x@y@z"), ("u4", "@")]
+    texts = ["@" * 10_000 + "Bo", "xAna@Example.orgs", "wx@y@zz", "x@y z", "none", "@b@o"]
+    got = find_identifiers(
+        spark.createDataFrame([("t", str(i), "c", t) for i, t in enumerate(texts)], "table string, row_key string, column string, text string"),
+        spark.createDataFrame(names, "user_id string, identifier string"))
+    assert Counter((r.user_id, r.row_key) for r in got.collect()) == Counter(
+        (u, str(i)) for u, n in names for i, t in enumerate(texts) if n in t.lower())
