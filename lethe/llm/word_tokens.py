@@ -8,6 +8,7 @@ encoding itself. The result equals encoding the whole text at once.
 from __future__ import annotations
 
 import re
+import unicodedata
 from functools import lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
@@ -16,6 +17,12 @@ MAX_WORDS = 300_000  # remembered in each Python worker; later words are encoded
 _LETTERS_THEN_MARKS = re.compile(rb"([A-Za-z\x80-\xff]+)([!-&(-/:-@\[-`{-~]+)")
 
 
+def _only_letters(word: bytes) -> bool:
+    """Whether the tokenizer sees only letters. Its normalization splits some into a letter and a
+    mark, and it keeps a mark that is not ASCII together with the ASCII marks after it."""
+    return word.isalpha() or unicodedata.normalize("NFC", word.decode()).lower().isalpha()
+
+
 class WordTokens(dict):
     """Ids by word, both as bytes; ids are little-endian unsigned 32-bit numbers."""
 
@@ -40,7 +47,7 @@ class WordTokens(dict):
     def __missing__(self, word: bytes) -> bytes:
         if word.isalpha():  # ASCII letters
             ids = self._letters(word.lower().decode())
-        elif parts := _LETTERS_THEN_MARKS.fullmatch(word):
+        elif (parts := _LETTERS_THEN_MARKS.fullmatch(word)) and _only_letters(parts[1]):
             ids = self[parts[1]] + self[parts[2]]
         else:
             text = word.decode()
