@@ -6,8 +6,8 @@ Jensen-Shannon distance, which runs from 0 (equal) to 1 (nothing in common). Sho
 from any reference by chance, so each comparison asks for a minimum length, and a language needs
 enough text to serve as a reference; without a comparison a document is kept.
 
-Everything is built-in DataFrame functions. References are a few numbers for each of at most
-1,000 languages, so they are sent to every task and no text is shuffled.
+Everything is built-in DataFrame functions. References are a few numbers for each language;
+Spark sends them to every task unless there are very many.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from lethe.llm.frames import stored
 
 COMMON_WORDS = 20
 TRACKED_WORDS = 10_000  # by the sketch that finds the frequent words of a language
-MIN_SHARE = 0.001  # of the corpus's words, for a language to have a reference
+MIN_LANGUAGE_WORDS = 1_000  # in all its documents, for a language to have a reference
 MIN_CHARACTERS = 200  # to compare character classes
 MIN_WORDS = 100  # to compare common words
 MAX_CLASS_DISTANCE = 0.32
@@ -65,8 +65,7 @@ def references(documents: DataFrame) -> DataFrame:
         "lang", "words", F.expr("transform(sums, x -> x / aggregate(sums, 0D, (a, b) -> a + b))").alias("class_shares"),
         F.expr("transform(top, t -> t.item)").alias("common"),
         F.expr("transform(top, t -> t.count / words)").alias("shares")), "language-references")
-    total = rows.agg(F.sum("words").alias("total"))
-    return rows.join(F.broadcast(total), F.col("words") >= MIN_SHARE * F.col("total")).select(
+    return rows.where(F.col("words") >= MIN_LANGUAGE_WORDS).select(
         "lang", "class_shares", "common",
         F.expr("concat(shares, array(greatest(0D, 1D - aggregate(shares, 0D, (a, b) -> a + b))))").alias("common_shares"))
 
@@ -86,7 +85,7 @@ def quality(documents: DataFrame) -> DataFrame:
     class_distance, word_distance, kept). A distance is null where a text is too short or its
     language has no reference. A null text is empty and a null language is one of its own.
     """
-    docs = _texts(documents).join(F.broadcast(references(documents)), "lang", "left")
+    docs = _texts(documents).join(references(documents), "lang", "left")
     docs = _with_classes(docs).withColumn("words", F.expr(WORDS)).withColumn(
         "lines", F.expr(rf"filter(split(text, '\n'), x -> x rlike r'[^\x20\x09-\x0D]')"))
     docs = docs.select(

@@ -8,7 +8,7 @@ import json
 import numpy as np
 import pytest
 
-from lethe.llm import line_dedup, pii, positional_index, secret_scan, token_sections
+from lethe.llm import divergence, line_dedup, pii, positional_index, secret_scan, token_sections
 from lethe.llm.cuckoo import CuckooFilter
 
 
@@ -69,7 +69,7 @@ def test_crossing_tokens(rule, want):
     assert counts.tolist() == want and crossing.tolist() == [1, 1]
 
 
-def test_repeated_tokens_share_labels():
+def _field():
     typical = ["call +1 (555) 010-9999 now", "card 4111 1111 1111 1111 ok", "see page 12 of 340, v4.0, in 2024",
                "+1 (555) 010-9999, that is +1 (555) 010-9999", "4111 1111 1111 1111 and 4111 1111 1111 1111"] * 20
     counts = {}
@@ -77,7 +77,11 @@ def test_repeated_tokens_share_labels():
         nodes = pii.tokens(text, pii.pattern_entities(text))
         for key in [(2, n.shape, n.label) for n in nodes] + [(k, nodes[i].label, nodes[j].label) for i, j, k in pii.edges(nodes)]:
             counts[key] = counts.get(key, 0) + 1
-    field = pii.fit([(*k, n) for k, n in counts.items()])
+    return pii.fit([(*k, n) for k, n in counts.items()])
+
+
+def test_repeated_tokens_share_labels():
+    field = _field()
     far = " and much more text without numbers" * 5
     text = f"Call +1 (555) 010-9999.{far} Again, 555.010.9999{far}, page 12."
     base, more = pii.entities(text, field)
@@ -85,6 +89,16 @@ def test_repeated_tokens_share_labels():
     assert [(k, text[a:b]) for k, a, b in more] == [("phone", "555.010.9999")]
 
 
+def test_rare_languages_have_references(spark):
+    # Texts made up for this test: the odd one in the rare language is unlike the others.
+    usual = " ".join(["mi estas tie kaj vi ne estas tie sed"] * 20)
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(20_000)), "big") for i in range(200)]
+    rows += [(1000 + i, usual, "rare") for i in range(20)] + [(2000, " ".join(f"QX{k}" for k in range(150)), "rare")]
+    got = divergence.quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    odd = got.where("doc_id = 2000").first()
+    assert odd.class_distance is not None and odd.word_distance is not None and not odd.kept
+
+
 def test_near_items(spark):
     docs = spark.createDataFrame([(1, "x y alpha z beta t u v w gamma q"), (2, "alpha " + "x " * 50 + "beta gamma"),
                                   (3, "x alpha y gamma beta")], "doc_id bigint, text string")
