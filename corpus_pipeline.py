@@ -5,8 +5,8 @@ before it kept, and all but the last return the columns they were given. ``run``
 stage's result to the shared checkpoint folder and reads it back, so a failed run loses one
 stage at most and no stage recomputes another.
 
-Stages that drop documents keep a row when its document is kept; rows that share a doc_id count
-as one document.
+Rows are told apart by their doc_id and text together, so a missing or shared doc_id costs no
+document its place.
 """
 
 from __future__ import annotations
@@ -18,6 +18,14 @@ from lethe.llm import jobs, line_dedup, packing, positional_index, simhash, toxi
 from lethe.llm.frames import stored
 
 
+ROW = "key of the row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that only rows of equal doc_id and text share; nulls count as values."""
+    return docs.withColumn(ROW, F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier does not take for toxic."""
     model = jobs.toxicity_model(docs, jobs.table(spark, folder, "labels"))
@@ -37,14 +45,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.select(F.col("component_id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col(ROW).alias("doc_id"), "text"))
+    ids = keyed.select(ROW, "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = groups.select(F.col("doc_id").alias(ROW), "component_id").distinct().join(ids, ROW).groupBy("component_id").agg(
+        first.alias(ROW)).select(ROW)
+    return keyed.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    found = positional_index.contamination(docs, jobs.table(spark, folder, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    found = positional_index.contamination(
+        keyed.select(F.col(ROW).alias("doc_id"), "text"), jobs.table(spark, folder, "benchmark"))
+    return keyed.join(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -81,6 +81,13 @@ def _versioned(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.hash(text).alias("version"), text.alias("text"))
 
 
+def _with_spans(documents: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """The texts with the spans of the same document; a null doc_id equals another."""
+    docs, spans = _versioned(documents), spans.withColumnsRenamed({c: f"{c}_of_spans" for c in DOC})
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_of_spans")) for c in DOC]
+    return docs.join(spans, same, how).select(*DOC, "text", "spans")
+
+
 def factors(documents: DataFrame) -> DataFrame:
     """(anchor, factor, doc_id, version, first, last) for every text of a window or more."""
 
@@ -123,8 +130,7 @@ def _windows(documents: DataFrame, samples: DataFrame) -> DataFrame:
                                           ["h0", "h1", *DOC, "at", "whole"])
 
     spans = samples.groupBy(*DOC).agg(F.collect_list(F.struct("first", "last", "whole")).alias("spans"))
-    joined = _versioned(documents).join(spans, DOC).select(*DOC, "text", "spans")
-    return map_batches(joined, make, "h0 bigint, h1 bigint, doc_id bigint, version int, at int, whole boolean")
+    return map_batches(_with_spans(documents, spans, "inner"), make, "h0 bigint, h1 bigint, doc_id bigint, version int, at int, whole boolean")
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -175,7 +181,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             ["doc_id", "text", "n_words", "n_removed", "spans"])
 
     spans = repeated_spans(documents).groupBy(*DOC).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    joined = _versioned(documents).join(spans, DOC, "left").select("doc_id", "text", "spans")
+    joined = _with_spans(documents, spans, "left").select("doc_id", "text", "spans")
     return map_batches(
         joined, make,
         "doc_id bigint, text string, n_words bigint, n_removed bigint, spans array<struct<first:int,end:int>>")

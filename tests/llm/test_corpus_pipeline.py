@@ -48,6 +48,21 @@ def test_stages(spark, tmp_path):
     assert docs.count() == len(left)
 
 
+def test_missing_and_shared_ids(spark, tmp_path):
+    # Texts made up for this test: all differ but the last, which repeats the first.
+    rng = random.Random(4)
+    some = lambda n: " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n))
+    passage = some(30)
+    texts = [some(80) for _ in range(6)]
+    rows = [*zip([None, None, None, 7, 7, 8], texts, strict=True), (None, f"{some(20)} {passage}"), (7, f"{some(20)} {passage}"), (9, texts[0])]
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).cache()
+    assert sorted(map(str, docs.collect())) == sorted(map(str, spark.createDataFrame(rows[1:], docs.schema).collect()))
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in left.collect()) == sorted(texts)
+
+
 def test_no_documents(spark, tmp_path):
     _corpus(spark, str(tmp_path))
     docs = jobs.table(spark, str(tmp_path), "documents").limit(0)

@@ -8,7 +8,7 @@ import json
 import numpy as np
 import pytest
 
-from lethe.llm import divergence, line_dedup, pii, positional_index, secret_scan, token_sections
+from lethe.llm import divergence, line_dedup, pii, positional_index, repeats, secret_scan, token_sections
 from lethe.llm.cuckoo import CuckooFilter
 
 
@@ -99,6 +99,14 @@ def test_rare_languages_have_references(spark):
     assert odd.class_distance is not None and odd.word_distance is not None and not odd.kept
 
 
+def test_repeats_without_ids(spark):
+    word = lambda k: f"word{k}"
+    passage = " ".join(map(word, range(50)))
+    rows = [(None, f"{passage} first"), (None, f"before {passage}"), (None, "short")]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.text, r.n_removed) for r in got) == [("before", 50), ("first", 50), ("short", 0)]
+
+
 def test_near_items(spark):
     docs = spark.createDataFrame([(1, "x y alpha z beta t u v w gamma q"), (2, "alpha " + "x " * 50 + "beta gamma"),
                                   (3, "x alpha y gamma beta")], "doc_id bigint, text string")
