@@ -5,8 +5,9 @@ Encoded candidates are reported only when their structure confirms them:
 
 * ``private_key``: base64 (with or without PEM lines around it) or hexadecimal text whose bytes
   parse as a private key: a DER sequence whose nested lengths fill it exactly and whose members
-  are those of a PKCS#1, PKCS#8, SEC1 or DSA key, or an OpenSSH key with its length-prefixed
-  fields;
+  are those of a PKCS#1, PKCS#8 (encrypted or not), SEC1 or DSA key, or an OpenSSH key with its
+  length-prefixed fields. Base64 may be wrapped over lines, whose breaks may be escaped as in
+  JSON. What PEM headers declare encrypted has no structure, so whole cipher blocks suffice;
 * ``signed_token``: three dotted base64url parts whose first is a JSON header naming an
   algorithm and whose second is a JSON object.
 """
@@ -30,11 +31,17 @@ ASSIGN = re.compile(
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # a shorter run fails wherever it begins
-PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+PEM = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:\s*[A-Za-z0-9-]+:[^\r\n]*[\r\n])*)([A-Za-z0-9+/=\s]+)"
+    r"-----END [A-Z0-9 ]*PRIVATE KEY-----")
+ESCAPED_BREAK = re.compile(r"\\+[nr]")
+BREAK = re.compile(r"[\x20\t]*[\r\n][\x20\t\r\n]*")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 HEX_ANY_CASE = re.compile(r"[0-9A-Fa-f]{64,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(e[wy][A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*")
 OPENSSH = b"openssh-key-v1\0"
+PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))  # PKCS#5 and PKCS#12
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30  # DER tags
 
 
@@ -86,6 +93,9 @@ def is_private_key(data: bytes | None) -> bool:
     if not outer or len(outer) != 1 or not (key := der_members(outer[0][1])):
         return False
     tags = [tag for tag, _ in key]
+    if tags == [SEQUENCE, OCTETS]:  # encrypted
+        algorithm = der_members(key[0][1])
+        return bool(algorithm) and algorithm[0][0] == OBJECT_ID and algorithm[0][1].startswith(PASSWORD_BASED)
     if tags[0] != INTEGER or len(tags) < 2 or key[0][1] not in (b"\0", b"\1"):
         return False
     if tags in ([INTEGER] * 9, [INTEGER] * 6):  # RSA, DSA
@@ -112,6 +122,36 @@ def _is_openssh(data: bytes) -> bool:
     return bool(fields[0]) and 0 < keys <= 16 and at == len(data)
 
 
+def _key_size(head: bytes) -> int:
+    """The bytes of the key that begins with ``head``, as its first lengths tell; 0 if none does."""
+    if head[:1] != bytes([SEQUENCE]) or len(head) < 6:
+        return 0
+    more = head[1] & 0x7F if head[1] >= 0x80 else 0
+    return 2 + more + int.from_bytes(head[2 : 2 + more], "big") if 0 < more <= 4 else 2 + head[1] * (not more)
+
+
+def _wrapped_key(text: str, start: int) -> int:
+    """Where the private key ends whose base64 begins at ``start`` and goes on over lines; 0 if none does."""
+    head = decoded(text[start : start + 24]) or b""
+    openssh, size = head.startswith(OPENSSH), _key_size(head)
+    if not openssh and not size:
+        return 0
+    parts, held, at, before = [], 0, start, 0
+    while line := LINE.match(text, at):
+        parts.append(line[0])
+        held += len(line[0].rstrip("="))
+        # A key of another kind says how long it is; an OpenSSH key ends with a shorter line or
+        # before one.
+        last = len(line[0]) < len(parts[0]) or "=" in line[0] if openssh else 3 * held // 4 >= size
+        step = BREAK.match(text, line.end())
+        if last or not step or not LINE.match(text, step.end()):
+            if is_private_key(decoded("".join(parts))):
+                return line.end()
+            return before if openssh and is_private_key(decoded("".join(parts[:-1]))) else 0
+        at, before = step.end(), line.end()
+    return 0
+
+
 def is_signed_token(header: str, payload: str) -> bool:
     try:
         first, second = (json.loads(decoded(part) or b"") for part in (header, payload))
@@ -123,14 +163,22 @@ def is_signed_token(header: str, payload: str) -> bool:
 def encoded_secrets(text: str) -> list[Span]:
     """Candidates whose decoded structure is that of a key or a signed token."""
     spans: list[Span] = []
-    if "PRIVATE KEY-----" in text:
-        spans += [("private_key", *m.span()) for m in PEM.finditer(text) if is_private_key(decoded(m[1]))]
-    pem = list(spans)
-    for m in BASE64.finditer(text):
-        if any(a <= m.start() < b for _, a, b in pem):
+    # Escaped line breaks become real ones of the same length, so places stay the same.
+    plain = ESCAPED_BREAK.sub(lambda m: "\n" * len(m[0]), text) if "\\" in text else text
+    if "PRIVATE KEY-----" in plain:
+        for m in PEM.finditer(plain):
+            data = decoded(m[2])
+            if is_private_key(data) or ("ENCRYPTED" in m[1] and data and len(data) % 8 == 0):
+                spans.append(("private_key", *m.span()))
+    pem, done = list(spans), 0
+    for m in BASE64.finditer(plain):
+        if m.start() < done or any(a <= m.start() < b for _, a, b in pem):
             continue
         if is_private_key(decoded(m[0])):
             spans.append(("private_key", *m.span()))
+        elif end := _wrapped_key(plain, m.start()):
+            spans.append(("private_key", m.start(), end))
+            done = end
         elif (run := HEX_ANY_CASE.search(m[0])) and len(run[0]) % 2 == 0 and is_private_key(bytes.fromhex(run[0])):
             spans.append(("private_key", m.start() + run.start(), m.start() + run.end()))
     if "ey" in text or "ew" in text:

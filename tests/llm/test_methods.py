@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 
 import numpy as np
 import pytest
@@ -62,6 +63,26 @@ def test_encoded_secrets():
         assert secret_scan.encoded_secrets(text) == []
 
 
+def test_wrapped_and_encrypted_keys():
+    # Keys made up for this test: right in structure, constant in content.
+    rsa = _der(0x30, _der(2, b"\0") + b"".join(_der(2, b"\x01" * 30) for _ in range(8)))
+    method = _der(0x30, _der(6, bytes.fromhex("2a864886f70d01050d")) + _der(0x30, b""))
+    locked = _der(0x30, method + _der(4, b"\x07" * 160))
+    field = lambda b: len(b).to_bytes(4, "big") + b
+    ssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"p" * 51) + field(b"k" * 136)
+    even = ssh[:-140] + field(b"k" * (136 + -len(ssh) % 48))  # fills its last line
+    wrap = lambda data, by: by.join(re.findall(".{1,64}", base64.b64encode(data).decode()))
+    pem = lambda kind, body, by: f"-----BEGIN {kind}PRIVATE KEY-----{by}{body}{by}-----END {kind}PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED{0}DEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF{0}{0}"
+    for by in ("\n", "\r\n", "\\n", "\\r\\n", "\n    "):
+        found = [wrap(rsa, by), wrap(locked, by), wrap(ssh, by), wrap(even, by), pem("RSA ", wrap(rsa, by), by), pem("ENCRYPTED ", wrap(locked, by), by),
+                 pem("RSA ", headers.format(by) + wrap(b"\x99" * 320, by), by)]
+        for text in found:
+            assert secret_scan.encoded_secrets(f"see:{by}{text}{by}end of it") == [("private_key", 4 + len(by), 4 + len(by) + len(text))]
+        for text in (wrap(rsa[:-9], by), wrap(b"\x30\x82" + b"x" * 300, by), pem("RSA ", wrap(b"\x99" * 320, by), by)):
+            assert secret_scan.encoded_secrets(f"see:{by}{text}") == []
+
+
 @pytest.mark.parametrize("rule, want", [("first", [2, 1]), ("last", [1, 2]), ("share", [1.5, 1.5])])
 def test_crossing_tokens(rule, want):
     # Tokens [0,2) [2,6) [6,8); sections meet in the middle of the second.
