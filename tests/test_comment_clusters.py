@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -54,6 +55,20 @@ def test_comment_clusters(spark):
         assert got == _exact([tuple(r) for r in rows])
 
 
+def test_comments_of_one_template(spark):
+    # Comments made up for this test: a template with several words changed, which make pairs
+    # whose neighbours in the alphabet are less alike.
+    rng = random.Random(5)
+    tail = "please visit my page today and read the whole story about our new product launch and much more of it"
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    ends = [word() for _ in range(40)]
+    made = [(f"e{i:03}", f"u{i}", f"{word()} {tail} {ends[i % 40]} {ends[i * 7 % 40][:3]}") for i in range(120)]
+    df = spark.createDataFrame(made, "engagement_id string, engaging_user_id string, comment_text string")
+    for options in ({}, {"block": 10}):
+        got = near_duplicate_comments(df, **options).collect()
+        assert {r.cluster_id: (r.comments, r.accounts) for r in got} == _exact(made)
+
+
 def test_activity_outliers(spark):
     flagged = q.activity_clusters(spark, scale_dir("sf0.01")).where("automation_like").select("user_id").collect()
     assert [r[0] for r in flagged] == ["u1007"]
