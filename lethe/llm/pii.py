@@ -41,8 +41,8 @@ DIGIT = re.compile(r"[0-9]")
 NUMBER = re.compile(r"\+?\(?[0-9][0-9().-]*(?:\x20[0-9().-]+)*[0-9]|(?<![A-Za-z.])[A-Za-z][A-Za-z.]*[0-9]+")
 WORD = re.compile(r"\S+")
 LABELS = 1 + len(KINDS)  # 0 is no entity
-ROUNDS = 20
 DAMPING = 0.3  # of each new message, the share of the old one
+PATIENCE = 100  # rounds after which the damping grows, so that messages that swing settle too
 SETTLED = 1e-4
 NEAR = 40  # characters between neighbours that are joined by a chain edge
 FEATURES = 24
@@ -140,15 +140,24 @@ def tokens(text: str, base: list[Span]) -> list[Token]:
 def edges(nodes: list[Token]) -> list[tuple[int, int, int]]:
     """(node, later node, 0 for a chain edge or 1 for a skip edge).
 
-    A skip edge leads to the previous similar token only: evidence still reaches all of them, and
-    the number of edges stays in proportion to the tokens.
+    A skip edge leads to the previous similar token. A token that no pattern found has another to
+    the last similar find before it, or else to the first one after it, so that evidence reaches
+    it directly and the number of edges stays in proportion to the tokens.
     """
     out = [(i, i + 1, 0) for i in range(len(nodes) - 1) if nodes[i + 1].start - nodes[i].end <= NEAR]
     last: dict[str, int] = {}
+    found: dict[str, int] = {}
+    for i in range(len(nodes) - 1, -1, -1):
+        if nodes[i].label:
+            found.update(dict.fromkeys(nodes[i].keys, i))
+    skips = set()
     for i, node in enumerate(nodes):
-        out += [(j, i, 1) for j in sorted({last[k] for k in node.keys if k in last})]
+        for known in (last,) if node.label else (last, found):
+            skips |= {(min(i, known[k]), max(i, known[k]), 1) for k in node.keys if k in known}
         last.update(dict.fromkeys(node.keys, i))
-    return out
+        if node.label:
+            found.update(dict.fromkeys(node.keys, i))
+    return out + sorted(skips)
 
 
 @dataclass(frozen=True)
@@ -164,20 +173,21 @@ class Field:
         own = bits @ self.shape
         for i, node in enumerate(nodes):
             if node.label:
-                own[i] = np.where(np.arange(LABELS) == node.label, 0, -50)
+                own[i] = np.where(np.arange(LABELS) == node.label, 0, -1e9)  # however many tokens disagree
         links = np.array(edges(nodes), np.int64).reshape(-1, 3)
         source, target = np.concatenate([links[:, :2], links[:, 1::-1]]).T
         potential = np.concatenate([self.pairs[links[:, 2]], self.pairs[links[:, 2]].transpose(0, 2, 1)])
         back = np.concatenate([np.arange(len(links)) + len(links), np.arange(len(links))])
         messages = np.zeros((len(source), LABELS))
-        for _ in range(ROUNDS if len(links) else 0):
+        moved, step, rounds = np.inf if len(links) else 0, 1 - DAMPING, 0
+        while moved >= SETTLED:
             belief = own.copy()
             np.add.at(belief, target, messages)
             new = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + potential, axis=1)
-            new = DAMPING * messages + (1 - DAMPING) * (new - new.max(axis=1, keepdims=True))
-            moved, messages = np.abs(new - messages).max(), new
-            if moved < SETTLED:
-                break
+            new = (1 - step) * messages + step * (new - new.max(axis=1, keepdims=True))
+            moved, messages, rounds = np.abs(new - messages).max(), new, rounds + 1
+            if rounds > PATIENCE:
+                step *= 0.95
         np.add.at(own, target, messages)
         own = np.exp(own - own.max(axis=1, keepdims=True))
         return own / own.sum(axis=1, keepdims=True)

@@ -110,6 +110,14 @@ def test_repeated_tokens_share_labels():
     assert [(k, text[a:b]) for k, a, b in more] == [("phone", "555.010.9999")]
 
 
+def test_evidence_reaches_all_repeats():
+    far, full = " and much more text without numbers" * 2, "+1 (555) 010-9999"
+    for text in (f"Call {full}." + f"{far} 555.010.9999" * 300, f"555.010.9999{far} " * 300 + full):
+        base, more = pii.entities(text, _field())
+        assert [k for k, _, _ in base] == ["phone"]
+        assert [(k, text[a:b]) for k, a, b in more] == [("phone", "555.010.9999")] * 300
+
+
 def test_rare_languages_have_references(spark):
     # Texts made up for this test: the odd one in the rare language is unlike the others.
     usual = " ".join(["mi estas tie kaj vi ne estas tie sed"] * 20)
