@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.llm import (
-    divergence, line_dedup, packing, pii, positional_index, repeats, secret_scan, simhash, token_sections, toxicity,
+    divergence, licenses, line_dedup, packing, phrases, pii, positional_index, repeats, secret_scan, simhash, token_sections,
+    toxicity,
 )
 
 
@@ -88,3 +89,13 @@ def toxicity_model(documents: DataFrame, labels: DataFrame):
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Emails, addresses, card and phone numbers left in documents."""
     return pii.personal_data(table(spark, folder, "documents"))
+
+
+def stated_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document states, by name or by their wording."""
+    return licenses.licenses(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -144,3 +145,45 @@ def personal_data(text: str | None) -> tuple:
               if 9 <= len(number(m)) <= 15]
     kinds = ("email", "ip", "card", "phone")
     return (*(sum(s[0] == k for s in spans) for k in kinds), sha(_listed(spans, kinds)))
+
+
+def named_licenses(text: str | None) -> tuple:
+    w = TERMS.findall((text or "").translate(LOWER))
+    names = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    places = [(i, label) for i in range(len(w)) for words, label in names.items() if tuple(w[i : i + len(words)]) == words]
+    at = [i for i, _ in places]
+    return len(w), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({x for _, x in places}))
+
+
+def collocations(docs: list[tuple], at_least: int = 100, top: int = 2000) -> Counter:
+    """``docs`` as (language, text)."""
+    found, out = defaultdict(Counter), Counter()
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(LOWER)):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            found[lang or "und"].update(tuple(w[i : i + k]) for k in range(1, 6) for i in range(len(w) - k + 1))
+    for lang, f in found.items():
+        n = sum(c for p, c in f.items() if len(p) == 1)
+        often = {p: a for p, a in f.items() if len(p) > 1 and a >= at_least}
+        inside = {(p[i:j], a) for p, a in often.items() for i in range(len(p)) for j in range(i + 2, len(p) + 1) if j - i < len(p)}
+        scored = []
+        for p, a in often.items():
+            if (p, a) not in inside:
+                score, _, left, right = min((1000 * a * n // (f[p[:k]] * f[p[k:]]), k, f[p[:k]], f[p[k:]]) for k in range(1, len(p)))
+                scored.append((-score, -a, " ".join(p).encode(), left, right))
+        for rank, (score, a, p, left, right) in enumerate(sorted(scored)[:top], 1):
+            out[lang, rank, p.decode(), -a, left, right, n, -score] += 1
+    return out
+
+
+def hard_negatives(rows: list[tuple], every: int, scale: int = 256) -> Counter:
+    """``rows`` as (id, label, vector) with usable values; anchors are ids divisible by ``every``."""
+    rows, out = {(i, label, tuple(math.floor(scale * x) for x in v)) for i, label, v in rows}, Counter()
+    for anchor, label, v in rows:
+        if anchor % every == 0:
+            scored = sorted({(-sum(map(int.__mul__, v, w)), i, x == label) for i, x, w in rows if i != anchor})
+            for positive, p, _ in [r for r in scored if r[2]][:5]:
+                fits = [r for r in scored if not r[2] and 50 * -positive <= 100 * -r[0] <= 95 * -positive][:3]
+                for rank, (score, n, _) in enumerate(fits, 1):
+                    out[anchor, p, rank, n, -positive, -score] += 1
+    return out
