@@ -19,6 +19,7 @@ a line break.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import reduce
@@ -134,16 +135,19 @@ def _counted(lang: str, words: list[bytes], codes: np.ndarray, now: np.ndarray,
 
 def _scan(shard: DataFrame, now: np.ndarray, before: np.ndarray | None) -> DataFrame:
     """Counts in one shard of the phrases that are active in this scan."""
-    bitmaps = shard.sparkSession.sparkContext.broadcast((now, before))
+    bitmaps = shard.sparkSession.sparkContext.broadcast([None if b is None else zlib.compress(b, 1) for b in (now, before)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = [None if b is None else np.frombuffer(zlib.decompress(b), np.uint8) for b in bitmaps.value]
         for batch in batches:
             for i in range(batch.num_rows):
                 lang, words, codes = (batch.column(c)[i].as_py() for c in range(3))
-                yield from _counted(lang, words, np.frombuffer(codes, "<i4"), *bitmaps.value)
+                yield from _counted(lang, words, np.frombuffer(codes, "<i4"), *both)
 
     found = shard.select("lang", "words", "codes").mapInArrow(run, _PHRASES)
-    return found.groupBy("lang", "phrase", "size", "bit").agg(F.sum("n").alias("n"))
+    counts = stored(found.groupBy("lang", "phrase", "size", "bit").agg(F.sum("n").alias("n")), "phrase-counts")
+    bitmaps.destroy()
+    return counts
 
 
 def _with_bits(bitmap: np.ndarray, phrases: DataFrame) -> np.ndarray:
@@ -169,8 +173,8 @@ def frequent_phrases(
     counts: list[DataFrame] = []
     while len(counts) < SHARDS or not np.array_equal(bitmaps[-1], bitmaps[0]):
         step = len(counts)
-        found = _scan(bundles.where(F.col("shard") == step % SHARDS), bitmaps[-1], bitmaps[0] if step >= SHARDS else None)
-        counts.append(stored(found, "phrase-counts"))
+        shard = bundles.where(F.col("shard") == step % SHARDS)
+        counts.append(_scan(shard, bitmaps[-1], bitmaps[0] if step >= SHARDS else None))
         # A phrase is counted in one cycle, so its count so far lies in the latest steps.
         so_far = _united(counts[-SHARDS:]).groupBy("lang", "phrase", "bit").agg(F.sum("n").alias("n"))
         bitmaps.append(_with_bits(bitmaps[-1], so_far.where(F.col("n") >= at_least)))
