@@ -78,12 +78,12 @@ def _in_common(wording: list[bytes], words: list[bytes]) -> tuple[int, int]:
 def _candidates(documents: DataFrame, wordings: list[list[bytes]]) -> DataFrame:
     """(doc_id, version, wording, low, high): merged diagonals with enough votes."""
     spark = documents.sparkSession
-    known = spark.createDataFrame(
-        [(int(h), w, at) for w, words in enumerate(wordings) for at, h in enumerate(_runs(words))],
-        "run bigint, wording int, at int")
-    needed = spark.createDataFrame(
-        [(w, _allowed(len(x)), float(ENOUGH_VOTES * (len(x) - GRAM_WORDS + 1))) for w, x in enumerate(wordings)],
-        "wording int, reach int, needed double")
+    # As Arrow tables, their small size is known, so that the runs of all texts need not be shuffled.
+    runs_of = [(h, w, at) for w, words in enumerate(wordings) for at, h in enumerate(_runs(words).tolist())]
+    known = spark.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in zip(*runs_of, strict=True)], ["run", "wording", "at"]))
+    lengths = [len(words) for words in wordings]
+    needed = spark.createDataFrame(pa.table({
+        "wording": range(len(lengths)), "reach": map(_allowed, lengths), "needed": [ENOUGH_VOTES * (n - GRAM_WORDS + 1) for n in lengths]}))
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
         runs = [_runs(terms(text)) for text in as_bytes(batch.column(2))]
