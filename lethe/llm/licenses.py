@@ -151,31 +151,40 @@ def licenses(documents: DataFrame, notices: list[tuple[str, str]] | None = None)
     """
     notices = all_notices() if notices is None else notices
     names, wordings = [n for n, _ in notices], [terms(t.encode()) for _, t in notices]
-    # Stored, so that its size is known when the texts are joined.
     candidates = stored(_candidates(documents, wordings), "license-candidates").groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("wording", "low", "high")).alias("candidates")).withColumnsRenamed(
         {"doc_id": "found_id", "version": "found_version"})
+    runs = np.unique(np.concatenate([_runs(words) for words in wordings])) if wordings else np.empty(0, np.int64)
 
-    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def name(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for text, tried in zip(as_bytes(batch.column(1)), batch.column(2).to_pylist(), strict=True):
+        for text in as_bytes(batch.column(2)):
             words = terms(text)
             places, base = _named(words)
-            found, score = _best(words, tried or [], wordings)
-            rows.append({
-                "n_words": len(words), "n_base": len(places), "first_word": min(places, default=None),
-                "last_word": max(places, default=None), "base_labels": ",".join(sorted(base)),
-                "labels": ",".join(sorted(base | {names[w] for w, _, _ in found})), "score": score,
-                "found": [{"label": names[w], "first": a, "end": b} for w, a, b in found]})
-        made = pa.RecordBatch.from_pylist(rows, pa.schema([
-            ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()),
-            ("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64()),
-            ("found", pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("end", pa.int64())])))]))
-        return pa.RecordBatch.from_arrays([batch.column(0), *made.columns], ["doc_id", *made.schema.names])
-
-    docs = _versioned(documents)
+            rows.append((len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
+                         text if np.isin(_runs(words), runs).any() else None))
+        types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), *(pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True))],
+            ["doc_id", "version", "n_words", "n_base", "first_word", "last_word", "base_labels", "text"])
+
+    def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
+        labels, scores, spans = [], [], []
+        for base, text, tried in zip(*(batch.column(c).to_pylist() for c in ("base_labels", "text", "candidates")), strict=True):
+            found, score = _best(terms(text), tried, wordings) if tried else ([], 0.0)
+            labels.append(",".join(sorted({*filter(None, base.split(",")), *(names[w] for w, _, _ in found)})))
+            scores.append(score)
+            spans.append([{"label": names[w], "first": a, "end": b} for w, a, b in found])
+        kept = batch.select(["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"])
+        span = pa.struct([("label", pa.string()), ("first", pa.int64()), ("end", pa.int64())])
+        return pa.RecordBatch.from_arrays(
+            [*kept.columns, pa.array(labels, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, pa.list_(span))],
+            [*kept.schema.names, "labels", "score", "found"])
+
+    base = "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string"
+    # Only texts that share a run of words with a wording travel to their candidates.
+    named = map_batches(_versioned(documents), name, f"doc_id bigint, version bigint, {base}, text binary")
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("version") == F.col("found_version"))
     return map_batches(
-        docs.join(candidates, same, "left").select("doc_id", "text", "candidates"), make,
-        "doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, "
-        "labels string, score double, found array<struct<label:string,first:bigint,end:bigint>>")
+        named.join(candidates, same, "left").drop("version", "found_id", "found_version"), verify,
+        f"doc_id bigint, {base}, labels string, score double, found array<struct<label:string,first:bigint,end:bigint>>")
