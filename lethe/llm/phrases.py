@@ -12,6 +12,9 @@ its size does not grow with the corpus. Two phrases may share a bit. Then a phra
 counted without need, but no count is lost or doubled: a scan leaves out a phrase exactly when
 the bitmap of one cycle ago had already let it through, and that scan counted it.
 
+These scans know phrases by their hashes alone, which keeps what is shuffled small. A last scan
+counts the frequent ones by their words, so that no two phrases are ever mixed up.
+
 Counts are kept per language; a null language is ``und``. Null and empty texts hold no words.
 Rows that are repeated count as often as they occur. Phrases never cross a punctuation mark or
 a line break.
@@ -21,8 +24,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict, deque
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -33,62 +35,62 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lethe.llm.frames import as_bytes, stored
+from lethe.llm.frames import stored
+from lethe.sources import fs
 from lethe.sources.store import new_run_root
 
 LONGEST = 5
-SHARDS = 4
+SHARDS = 3
 FILTER_BITS = 1 << 26
 BUNDLE_WORDS = 1_000_000  # words encoded together; bounds a task's memory
+HELD_ROWS = 1_000_000  # counts that a task holds before it passes them on
 SALTS = 64
+KEY_BITS = 40  # short keys keep the shuffles small; phrases that share one are told apart by the last scan
+BROADCAST_KEYS = 1_000_000  # about 16 MB
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MARKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 _BASE = 0x9E3779B97F4A7C15
-_PHRASES = "lang string, phrase string, size int, bit int, n bigint"
-
-
-def _keys(words: list[bytes], lang: str) -> np.ndarray:
-    seed = xxhash.xxh32_intdigest(lang)
-    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
 
 
 def _bundles(documents: DataFrame, bundle_words: int) -> DataFrame:
-    """(shard, lang, words, codes): the distinct words of about ``bundle_words`` running words, and
-    the running words as places in that list; -1 ends a piece of text."""
+    """(shard, lang, n_words, words, keys, codes): the distinct words of at most about ``bundle_words``
+    running words, their hashes, and the running words as places in that list; -1 ends a piece of text."""
 
     def bundle(lang: str, words: list[bytes], shard: int) -> pa.RecordBatch:
         coded = pa.array(words, pa.binary()).dictionary_encode()
-        codes, distinct = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
-        codes = np.where(codes == distinct.index(b"\n").as_py(), -1, codes).astype("<i4").tobytes()
-        return pa.RecordBatch.from_arrays(
-            [pa.array([shard], pa.int32()), pa.array([lang]), pa.array([distinct.to_pylist()], pa.list_(pa.binary())), pa.array([codes])],
-            ["shard", "lang", "words", "codes"])
+        codes, distinct = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
+        codes = np.where(codes == distinct.index(b"\n"), -1, codes).astype("<i4")
+        seed = xxhash.xxh32_intdigest(lang)
+        keys = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in distinct), "<u8", len(distinct))
+        return pa.RecordBatch.from_pylist([{
+            "shard": shard, "lang": lang, "n_words": int((codes >= 0).sum()), "words": distinct, "keys": keys.tobytes(),
+            "codes": codes.tobytes()}], pa.schema([
+                ("shard", pa.int32()), ("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.list_(pa.binary())),
+                ("keys", pa.binary()), ("codes", pa.binary())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         running: dict[str, list[bytes]] = defaultdict(list)
         waiting, shards = 0, count(TaskContext.get().partitionId())
-
-        def bundles() -> Iterator[pa.RecordBatch]:
-            while running:
-                yield bundle(*running.popitem(), next(shards) % SHARDS)
-
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
-                text = text.translate(_LOWER).translate(_MARKS).replace(b"\n", b" \n ")
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
+                text = text.as_py().translate(_LOWER).translate(_MARKS).replace(b"\n", b" \n ")
                 words = [w for w in text.split(b" ") if w]
                 running[lang] += [*words, b"\n"]
                 waiting += len(words) + 1
                 if waiting >= bundle_words:
-                    yield from bundles()
-                    waiting = 0
-        yield from bundles()
+                    longest = max(running, key=lambda x: len(running[x]))
+                    waiting -= len(running[longest])
+                    yield bundle(longest, running.pop(longest), next(shards) % SHARDS)
+        for lang, words in running.items():
+            yield bundle(lang, words, next(shards) % SHARDS)
 
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "shard int, lang string, words array<binary>, codes binary")
+    return rows.mapInArrow(run, "shard int, lang string, n_words bigint, words array<binary>, keys binary, codes binary")
 
 
-def _has(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
+def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = keys & np.uint64(8 * len(bitmap) - 1)
     return (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -106,54 +108,88 @@ def _distinct(codes: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray,
         base += np.uint64(2)  # two phrases shared a key
 
 
-def _counted(lang: str, words: list[bytes], codes: np.ndarray, now: np.ndarray, before: np.ndarray | None):
-    """Batches of the phrases that ``now`` lets through and ``before``, a cycle ago, did not."""
-    keys = _keys(words, lang)
-    bits_there, texts = np.uint64(8 * len(now)), pa.array(words, pa.binary())
-    running = np.where(codes < 0, np.uint64(0), keys[codes])
-    # Of the phrases of the present size: where they start, their hashes, and whether each bitmap lets them through.
-    at, hashes = np.flatnonzero(codes >= 0), running[codes >= 0]
-    passed = np.full(len(at), before is not None)
+def _active(
+    words: np.ndarray, codes: np.ndarray, now: np.ndarray, before: np.ndarray | None,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each size, (starts, keys, counted) of the phrases whose subphrases ``now`` lets through.
+
+    ``counted`` tells whether ``before``, the bitmap of one cycle ago, let them through as well.
+    """
+    running = np.where(codes < 0, np.uint64(0), words[codes])
+    at = np.flatnonzero(codes >= 0)
+    keys, counted = running[at], np.full(len(at), before is not None)
     for size in range(1, LONGEST + 1):
-        new, bits = at[~passed], hashes % bits_there
-        if len(new):
-            places, n = _distinct(codes, new, size)
-            phrase = pc.binary_join_element_wise(*(texts.take(pa.array(codes[places + i])) for i in range(size)), b" ")
-            bit = bits[np.searchsorted(at, places)].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(n)), phrase.cast(pa.string()), pa.array(np.full(len(n), size, np.int32)), pa.array(bit),
-                 pa.array(n.astype(np.int64))], ["lang", "phrase", "size", "bit", "n"])
-        found = _has(now, bits)
-        at, hashes, earlier = at[found], hashes[found], passed[found]
+        yield at, keys, counted
+        found = _has(now, keys)
+        at, keys, counted = at[found], keys[found], counted[found]
         if before is not None:
-            earlier &= _has(before, bits[found])
+            counted &= _has(before, keys)
         both = np.flatnonzero(np.diff(at) == 1)  # the phrases without the last and without the first word
-        last = running[at[both] + size] if len(both) else np.empty(0, np.uint64)
-        passed = earlier[both] & earlier[both + 1]
-        at, hashes = at[both], (hashes[both] ^ (hashes[both] >> np.uint64(31))) * np.uint64(_BASE) + last
+        counted = counted[both] & counted[both + 1]
+        at, keys = at[both], keys[both]
+        keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(_BASE) + running[at + size]
 
 
-def _scan(shard: DataFrame, now: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Counts in one shard of the phrases that are active in this scan."""
-    bitmaps = shard.sparkSession.sparkContext.broadcast([None if b is None else zlib.compress(b, 1) for b in (now, before)])
+def _over_bundles(
+    bundles: DataFrame, bitmaps: tuple[np.ndarray | None, ...], make: Callable[..., Iterator[pa.RecordBatch]], schema: str,
+) -> DataFrame:
+    """What ``make`` counts in every bundle, given its columns and the bitmaps; summed in each task."""
+    sent = [None if b is None else zlib.compress(b, 1) for b in bitmaps]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = [None if b is None else np.frombuffer(zlib.decompress(b), np.uint8) for b in bitmaps.value]
-        for batch in batches:
-            for i in range(batch.num_rows):
-                lang, words, codes = (batch.column(c)[i].as_py() for c in range(3))
-                yield from _counted(lang, words, np.frombuffer(codes, "<i4"), *both)
+        received = [None if b is None else np.frombuffer(zlib.decompress(b), np.uint8) for b in sent]
+        held: list[pa.RecordBatch] = []
 
-    found = shard.select("lang", "words", "codes").mapInArrow(run, _PHRASES)
-    counts = stored(found.groupBy("lang", "phrase", "size", "bit").agg(F.sum("n").alias("n")), "phrase-counts")
-    bitmaps.destroy()
-    return counts
+        def summed() -> list[pa.RecordBatch]:
+            table = pa.Table.from_batches(held)
+            held.clear()
+            keys = table.schema.names[:-1]
+            sums = table.group_by(keys).aggregate([("n", "sum")])
+            return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
 
-
-def _with_bits(bitmap: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """The bitmap with the bits of ``phrases``; no more rows reach the driver than it has words."""
-    words = phrases.groupBy(F.expr("bit div 64").cast("int").alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, bit % 64))").alias("bits")).toArrow()
+        for batch in batches:
+            for i in range(batch.num_rows):
+                held += make(*(column[i] for column in batch.columns), *received)
+                if sum(b.num_rows for b in held) >= HELD_ROWS:
+                    yield from summed()
+        if held:
+            yield from summed()
+
+    return bundles.mapInArrow(run, schema)
+
+
+def _counts(keys: pa.Scalar, codes: pa.Scalar, now: np.ndarray, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """(key, n) of the phrases that are active and were not counted one cycle ago."""
+    for _, found, counted in _active(np.frombuffer(keys.as_buffer(), "<u8"), np.frombuffer(codes.as_buffer(), "<i4"), now, before):
+        distinct, n = np.unique(found[~counted] & np.uint64((1 << KEY_BITS) - 1), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+
+
+def _texts(keys: pa.Scalar, codes: pa.Scalar, lang: pa.Scalar, words: pa.Scalar, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, size, n) of the phrases that ``frequent`` lets through."""
+    running = np.frombuffer(codes.as_buffer(), "<i4")
+    for size, (at, found, _) in enumerate(_active(np.frombuffer(keys.as_buffer(), "<u8"), running, frequent, None), 1):
+        places, n = _distinct(running, at[_has(frequent, found)], size)
+        phrase = pc.binary_join_element_wise(*(words.values.take(pa.array(running[places + i])) for i in range(size)), b" ")
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(lang, len(n)), phrase.cast(pa.string()), pa.array(np.full(len(n), size, np.int32)), pa.array(n.astype(np.int64))],
+            ["lang", "phrase", "size", "n"])
+
+
+def _often(counts: DataFrame, at_least: int, steps: int) -> DataFrame:
+    """The keys found ``at_least`` times in ``steps`` steps, each of which has a key once."""
+    # Such a key has its share of the count in one step at least, and few keys do.
+    likely = counts.where(F.col("n") >= -(-at_least // steps)).select("key").distinct()
+    if likely.count() <= BROADCAST_KEYS:
+        likely = F.broadcast(likely)
+    return counts.join(likely, "key", "left_semi").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
+
+
+def _with_bits(bitmap: np.ndarray, keys: DataFrame) -> np.ndarray:
+    """The bitmap with the bits of ``keys``; no more rows reach the driver than it has words."""
+    bit = F.col("key").bitwiseAND(F.lit(8 * len(bitmap) - 1))
+    words = keys.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow()
     out = bitmap.copy()
     out.view("<u8")[words.column("at").to_numpy()] |= words.column("bits").to_numpy().view(np.uint64)
     return out
@@ -163,29 +199,33 @@ def frequent_phrases(
     documents: DataFrame, at_least: int, bundle_words: int = BUNDLE_WORDS, filter_bits: int = FILTER_BITS,
 ) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``LONGEST`` words found ``at_least`` times, as (lang, phrase, size, n), and
-    the number of words of each language, as (lang, n_words)."""
+    the number of words of each language, as (lang, n_words). ``filter_bits`` is a power of two."""
     spark = documents.sparkSession
     path = new_run_root(spark, "phrase-shards")
     _bundles(documents, bundle_words).write.partitionBy("shard").parquet(path)
-    bundles = spark.read.schema("lang string, words array<binary>, codes binary, shard int").parquet(path)
+    bundles = spark.read.schema("lang string, n_words bigint, words array<binary>, keys binary, codes binary, shard int").parquet(path)
     # The bitmaps before each of the latest steps, from one cycle ago to now.
     bitmaps = deque([np.zeros(filter_bits // 8, np.uint8)], maxlen=SHARDS + 1)
-    counts: list[DataFrame] = []
-    while len(counts) < SHARDS or not np.array_equal(bitmaps[-1], bitmaps[0]):
-        step = len(counts)
+    counts: deque[str] = deque()
+    step = 0
+    while step < SHARDS or not np.array_equal(bitmaps[-1], bitmaps[0]):
         shard = bundles.where(F.col("shard") == step % SHARDS)
-        counts.append(_scan(shard, bitmaps[-1], bitmaps[0] if step >= SHARDS else None))
+        before = bitmaps[0] if step >= SHARDS else None
+        found = _over_bundles(shard.select("keys", "codes"), (bitmaps[-1], before), _counts, "key bigint, n bigint")
+        counts.append(f"{path}-step-{step}")
+        found.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(counts[-1])
         # A phrase is counted in one cycle, so its count so far lies in the latest steps.
-        so_far = _united(counts[-SHARDS:]).groupBy("lang", "phrase", "bit").agg(F.sum("n").alias("n"))
-        bitmaps.append(_with_bits(bitmaps[-1], so_far.where(F.col("n") >= at_least)))
-    every = _united(counts)
-    totals = every.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n_words"))
-    phrases = every.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
-    return stored(phrases, "phrases"), totals
-
-
-def _united(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+        if len(counts) > SHARDS:
+            fs.delete_tree(spark, counts.popleft())
+        so_far = spark.read.schema("key bigint, n bigint").parquet(*counts)
+        bitmaps.append(_with_bits(bitmaps[-1], _often(so_far, at_least, len(counts))))
+        step += 1
+    for made in counts:
+        fs.delete_tree(spark, made)
+    found = _over_bundles(
+        bundles.select("keys", "codes", "lang", "words"), (bitmaps[-1],), _texts, "lang string, phrase string, size int, n bigint")
+    phrases = stored(found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least), "phrases")
+    return phrases, bundles.groupBy("lang").agg(F.sum("n_words").alias("n_words")).where("n_words > 0")
 
 
 def collocations(documents: DataFrame, at_least: int = 100, top: int = 2000) -> DataFrame:
