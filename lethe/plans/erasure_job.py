@@ -2,23 +2,27 @@
 
 Order of work, chosen so that a failure at any point can be retried with the same run id:
 
-1. Stage the validated requests, the requested users' identities (user id and every profile
-   email) and the step counts under ``<store>/_staging/erasure/<run id>``. Counting again
-   after a partial run would give zeros, so a retry reuses these. Staging also pins the
-   emails before the profile rows that hold them are deleted.
+1. Stage the step counts under ``<store>/_staging/erasure/<run id>``, which a retry reuses, since
+   counting again after a partial run would give zeros. Stage the validated requests and the
+   users' identities (user id and every profile email) in a folder of this attempt, which pins
+   the emails before the profile rows that hold them are deleted.
 2. Rewrite each data table that holds a match once (facts first, profiles last), each write
    tagged with the run id so a retry skips tables already done.
 3. Append six audit rows per runnable request, and the rejected requests with their reason.
 4. Purge the table files that this run wrote and superseded, then scan for the identifiers; any
    residue fails the job. Superseded files of earlier runs are not this job's to delete: they
    are left out of the scan and listed in the table ``files_to_delete`` for the store's owner.
-5. Delete the staged identities. The step counts stay, so a repeated run id returns them.
+5. Delete this attempt's identities, also when it fails. Only when it fails after the profiles
+   were rewritten do they stay, as nothing else tells a retry which emails to look for. Identities
+   that an earlier attempt left are listed in ``files_to_delete`` by the retry. The step counts
+   stay, so a repeated run id returns them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
@@ -43,7 +47,7 @@ from lethe.sources.store import TableStore
 from lethe.specs import AUDIT_TABLE, DATA_TABLES, DIGEST_TABLE, ERASURE_STEPS, PROFILES
 
 REJECTIONS_TABLE = "erasure_rejections"
-LEFTOVERS_TABLE = "files_to_delete"  # table, path: superseded files that may hold erased data
+LEFTOVERS_TABLE = "files_to_delete"  # table, path: files of earlier runs that may hold erased data
 
 log = logging.getLogger(__name__)
 
@@ -108,40 +112,72 @@ def erase_requests(
     when its requests have changed."""
     spark = store.spark
     stage = store.staging_path("erasure", run_id)
-    report_path = f"{stage}/report"
-    columns = ["request_seq", "user_id", "step", "table", "action", "rows_affected"]
     requests = requests.select("request_seq", "user_id")
-    wanted = _fingerprint(requests)
-    fresh = not fs.exists(spark, f"{report_path}/_SUCCESS")
-    if fresh:
-        _stage(spark.createDataFrame([wanted], "n bigint, digest bigint"), f"{stage}/requests")
-    elif tuple(spark.read.parquet(f"{stage}/requests").first()) != wanted:
+    _check_requests(store, f"{stage}/requests", requests, run_id)
+    if fs.exists(spark, f"{stage}/done"):
+        return reported(spark.read.parquet(f"{stage}/report"), requests)
+
+    earlier = [f"{stage}/people/{name}" for name in fs.list_dirs(spark, f"{stage}/people")]
+    usable = [p for p in earlier if fs.exists(spark, f"{p}/emails/_SUCCESS")]
+    own = None
+    if store.find_tag(PROFILES.table, run_id) and usable:  # the profiles no longer hold the emails
+        people = usable[-1]
+    else:
+        people = own = f"{stage}/people/{uuid.uuid4().hex}"
+    finished = False
+    try:
+        if own:
+            _stage_people(store, requests, own)
+        report = _erase(store, stage, people, run_time, run_id, salt, purge, verify, earlier)
+        fs.mark(spark, f"{stage}/done")
+        finished = True
+    finally:
+        if own and (finished or not store.find_tag(PROFILES.table, run_id)):
+            fs.delete_tree(spark, own)
+    return reported(report, requests)
+
+
+def reported(report: DataFrame, requests: DataFrame) -> DataFrame:
+    """The staged step counts, which name requests only by number, with the user ids."""
+    return report.join(requests.select("request_seq", "user_id"), "request_seq").select(
+        "request_seq", "user_id", "step", "table", "action", "rows_affected")
+
+
+def _check_requests(store: TableStore, path: str, requests: DataFrame, run_id: str) -> None:
+    """Remember the requests of a run by their number and hash, in the name of an empty file."""
+    name = "{}_{}".format(*_fingerprint(requests))
+    known = fs.list_dirs(store.spark, path)
+    if known and known != [name]:
         raise ValueError(f"run id {run_id!r} was used for other requests")
-    elif fs.exists(spark, f"{stage}/done/_SUCCESS"):
-        return spark.read.parquet(report_path).select(columns)
-    if fresh:
-        tables = {t: store.read(t) for t in DATA_TABLES}
-        profiles = tables["dim_user_profile"]
-        validated = _stage(
-            validate_requests(requests, profiles),
-            f"{stage}/validated",
-        )
-        ids = _stage(first_request_per_user(runnable(validated)), f"{stage}/ids")
-        identities = _stage(
-            profiles.where(F.col("email").isNotNull()).select("user_id", "email")
-            .join(ids.select("user_id"), "user_id").distinct(),
-            f"{stage}/identities",
-        )
-        emails = (identities.join(ids, "user_id").groupBy("email")
-                  .agg(F.min("first_seq").alias("first_seq")))
-        emails = _stage(emails, f"{stage}/emails")
-        _stage(batch_counts(tables, validated, ids, emails), report_path)
-    validated = spark.read.parquet(f"{stage}/validated")
-    ids = spark.read.parquet(f"{stage}/ids")
-    emails = spark.read.parquet(f"{stage}/emails")
-    report = spark.read.parquet(report_path)
+    fs.mark(store.spark, f"{path}/{name}/_SUCCESS")
+
+
+def _stage_people(store: TableStore, requests: DataFrame, path: str) -> None:
+    """Write the validated requests and the identities of the people to erase."""
+    profiles = store.read(PROFILES.table)
+    validated = _stage(validate_requests(requests, profiles), f"{path}/validated")
+    ids = _stage(first_request_per_user(runnable(validated)), f"{path}/ids")
+    identities = _stage(
+        profiles.where(F.col("email").isNotNull()).select("user_id", "email")
+        .join(ids.select("user_id"), "user_id").distinct(),
+        f"{path}/identities",
+    )
+    _stage(identities.join(ids, "user_id").groupBy("email").agg(F.min("first_seq").alias("first_seq")), f"{path}/emails")
 
+
+def _erase(
+    store: TableStore, stage: str, people: str, run_time: dt.datetime, run_id: str, salt: str | None, purge: bool,
+    verify: bool, earlier: list[str],
+) -> DataFrame:
+    """Steps 2 to 4 for the ``people`` staged; ``earlier`` are folders that other attempts left."""
+    spark = store.spark
+    validated, ids, identities, emails = (
+        spark.read.parquet(f"{people}/{name}") for name in ("validated", "ids", "identities", "emails"))
     tables = {t: store.read(t) for t in DATA_TABLES}
+    if not fs.exists(spark, f"{stage}/report/_SUCCESS"):
+        _stage(batch_counts(tables, validated, ids, emails).drop("user_id"), f"{stage}/report")
+    report = spark.read.parquet(f"{stage}/report")
+
     erased = tombstone_tables(tables, _sized(ids), _sized(emails))
     # The fact tables are independent and rewritten together; the profile dimension goes
     # last, only once every fact table is done.
@@ -150,27 +186,28 @@ def erase_requests(
     with ThreadPoolExecutor(max_workers=len(DATA_TABLES)) as pool:
         for f in [pool.submit(store.overwrite, t, erased[t], run_id) for t in facts]:
             f.result()
+    if salt is not None:
+        store.append(DIGEST_TABLE, email_digests(ids, identities, salt), tag=run_id)
     if PROFILES.table in matched:
         store.overwrite(PROFILES.table, erased[PROFILES.table], tag=run_id)
 
-    store.append(AUDIT_TABLE, conform_audit(audit_rows(report, run_time)), tag=run_id)
+    store.append(AUDIT_TABLE, conform_audit(audit_rows(reported(report, validated), run_time)), tag=run_id)
     rejected = validated.where(F.col("status").isin(*REJECTED)).withColumn(
         "recorded_at", F.lit(run_time).cast("timestamp_ntz")
     )
     store.append(REJECTIONS_TABLE, rejected, tag=run_id)
-    if salt is not None:
-        identities = spark.read.parquet(f"{stage}/identities")
-        store.append(DIGEST_TABLE, email_digests(ids, identities, salt), tag=run_id)
 
-    leftovers: list[tuple[str, str]] = []
+    leftovers = [("_staging", path) for path in earlier]
     if purge:
         for t in DATA_TABLES:
             store.purge(t)
             leftovers += [(t, path) for path in store.superseded(t)]
     if leftovers:
-        log.warning("%d superseded entries of earlier runs may hold erased data; see the table %s",
-                    len(leftovers), LEFTOVERS_TABLE)
-        store.append(LEFTOVERS_TABLE, spark.createDataFrame(leftovers, "table string, path string"), tag=run_id)
+        log.warning("%d folders of earlier runs may hold erased data; see the table %s", len(leftovers), LEFTOVERS_TABLE)
+        listed = spark.createDataFrame(leftovers, "table string, path string")
+        if store.exists(LEFTOVERS_TABLE):
+            listed = listed.join(store.read(LEFTOVERS_TABLE).select("path"), "path", "left_anti").select("table", "path")
+        store.append(LEFTOVERS_TABLE, listed)
     if verify:
         residue = _stage(residual_scan(store, ids, emails, {t for t, _ in leftovers}), f"{stage}/residue")
         left = residue.where(F.col("residual_rows") > 0).count()
@@ -178,11 +215,7 @@ def erase_requests(
             raise ResidualIdentifiersError(
                 f"{left} identity columns still hold erased identifiers; see {stage}/residue"
             )
-        if fresh:  # staged by this call, so it may delete them
-            _stage(spark.createDataFrame([(True,)], "done boolean"), f"{stage}/done")
-            for name in ("validated", "ids", "identities", "emails"):
-                fs.delete_tree(spark, f"{stage}/{name}")
-    return report.select(columns)
+    return report
 
 
 def residue_of(store: TableStore, run_id: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """File-system calls on the cluster's storage (HDFS, object stores, local), through the Hadoop
-FileSystem that Spark already holds. Only listing, existence checks and deletion of
-folders this package wrote are needed."""
+FileSystem that Spark already holds: listing, existence checks, empty marker files and deletion
+of folders that this package wrote."""
 
 from __future__ import annotations
 
@@ -27,6 +27,25 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def first_line(spark: SparkSession, path: str, most_bytes: int = 1 << 20) -> str:
+    """The first line of a text file, without reading on."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        line = jvm.org.apache.hadoop.io.Text()
+        jvm.org.apache.hadoop.util.LineReader(stream).readLine(line, most_bytes, most_bytes)
+        return line.toString()
+    finally:
+        stream.close()
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file, with the folders above it; one that exists stays."""
+    fs, p = _fs_and_path(spark, path)
+    fs.createNewFile(p)
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
