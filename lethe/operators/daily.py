@@ -105,9 +105,9 @@ def upsert_facts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     an ``_origin`` column: 0 kept, 1 replaced, 2 inserted, for counting; drop it before writing.
 
     Plan: the target is read twice, once whole for the replacement join and once as its key
-    column only, semi-joined to the source keys to find which keys already exist. With a
-    daily source much smaller than the table, both joins build on the source side, so the
-    target is never shuffled; with a large source they become sort-merge joins.
+    column only, semi-joined to the source keys to find which keys already exist. Both joins
+    can build on the source side: when the caller broadcasts a source of checked size, the target
+    is not shuffled. With a large source they are sort-merge joins.
     """
     cols = target.columns
     keyed = source.where(F.col(key).isNotNull()).select(cols)

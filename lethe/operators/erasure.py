@@ -26,6 +26,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lethe.functions.columns import tombstone_where
 from lethe.specs import ERASURE_STEPS, TOMBSTONE, ErasureStep, steps_for
@@ -33,12 +34,17 @@ from lethe.specs import ERASURE_STEPS, TOMBSTONE, ErasureStep, steps_for
 # Largest identifier map broadcast to every task; larger maps are joined by shuffle, where
 # adaptive execution splits partitions of hot identities.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 256 << 20
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
-    """Whether a count proves ``df`` small enough to broadcast (``BROADCAST_ROWS`` rows by
-    default)."""
-    return df.count() <= (BROADCAST_ROWS if limit is None else limit)
+    """Whether a count proves ``df`` small enough to broadcast: ``limit`` rows (``BROADCAST_ROWS`` by
+    default) whose texts and nested values take ``BROADCAST_BYTES``."""
+    texts = [F.col(f.name) if isinstance(f.dataType, T.StringType) else F.to_json(F.struct(f.name)) for f in df.schema
+             if isinstance(f.dataType, (T.StringType, T.ArrayType, T.MapType, T.StructType))]
+    size = sum((F.coalesce(F.octet_length(t), F.lit(0)) for t in texts), F.lit(0).cast("bigint"))
+    rows, held = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows <= (BROADCAST_ROWS if limit is None else limit) and held <= BROADCAST_BYTES
 
 
 def _sized(df: DataFrame, limit: int | None = None) -> DataFrame:

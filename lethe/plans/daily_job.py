@@ -18,7 +18,7 @@ from lethe.operators.daily import (
     scd2_profiles,
     upsert_facts,
 )
-from lethe.operators.erasure import suppress_incoming, suppression_maps
+from lethe.operators.erasure import _sized, suppress_incoming, suppression_maps
 from lethe.sources import fs
 from lethe.sources.store import TableStore
 from lethe.specs import ALL_SPECS, AUDIT_TABLE, DIGEST_TABLE, PROFILES, TICKETS
@@ -54,8 +54,11 @@ def _write_counted(store: TableStore, table: str, merged: DataFrame, tag: str |
 
 
 def merge_fact_feed(store: TableStore, spec, raw: DataFrame, tag: str | None = None) -> dict:
-    merged = upsert_facts(store.read(spec.table), daily_source(spec, raw), spec.key[0])
-    return _write_counted(store, spec.table, merged, tag)
+    """Upsert a daily feed. Its rows are staged once, as the merge reads them three times, and
+    broadcast when they are few, so that the loaded table is not shuffled."""
+    with store.pinned(source=daily_source(spec, raw)) as (source,):
+        merged = upsert_facts(store.read(spec.table), _sized(source), spec.key[0])
+        return _write_counted(store, spec.table, merged, tag)
 
 
 def merge_profile_feed(

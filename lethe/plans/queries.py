@@ -538,23 +538,17 @@ def fact_dedupe(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rewrite each loaded fact table with one copy per distinct row, and report per table
     which rows remain and how many copies each stood for."""
     store = TableStore(spark, new_run_root(spark, "fact_dedupe"))
-    parts = []
     for spec in FACT_SPECS:
         store.overwrite(spec.table, read_historical(spark, feed_dir, spec))
         loaded = store.read(spec.table)
-        # One aggregation gives both the distinct rows and their copies; it is staged so the
+        # One aggregation gives both the distinct rows and their copies; it is pinned so the
         # table keeps its own columns and the report reads the same rows.
-        staged = store.staging_path("dedupe", spec.table)
-        quality.fact_dedupe(loaded).write.mode("overwrite").parquet(staged)
-        grouped = spark.read.parquet(staged)
-        store.overwrite(spec.table, grouped.select(*loaded.columns))
-        store.purge(spec.table)
-        parts.append(grouped.select(
-            F.lit(spec.table).alias("table"), F.col(spec.key[0]).alias("key_value"), "copies"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        with store.pinned(grouped=quality.fact_dedupe(loaded)) as (grouped,):
+            store.overwrite(spec.table, grouped.select(*loaded.columns))
+            store.purge(spec.table)
+            store.append("removed_copies", grouped.select(
+                F.lit(spec.table).alias("table"), F.col(spec.key[0]).alias("key_value"), "copies"))
+    return store.read("removed_copies")
 
 
 def orphan_user_references(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -75,3 +75,11 @@ def test_activity_outliers(spark):
     tables = [spark.read.parquet(f"{scale_dir('sf0.01')}/{t}.parquet") for t in ("direct_messages", "user_articles", "user_engagements")]
     users = activity_clusters(tables[0], tables[1], tables[2].where(F.col("engaging_user_id") != "u1007"))
     assert users.where("automation_like").count() == 0
+
+
+def test_comments_with_shared_or_no_ids(spark):
+    # Comments made up for this test.
+    rows = [(None, "u1", "buy this now please"), (None, "u2", "Buy this now, please!"), (None, "u2", "Buy this now, please!"),
+            ("x", "u3", "a quite different remark"), ("x", "u4", "buy this now please"), ("x", "u5", "A quite different remark.")]
+    feed = spark.createDataFrame(rows, "engagement_id string, engaging_user_id string, comment_text string")
+    assert sorted((r.comments, r.accounts) for r in near_duplicate_comments(feed).collect()) == [(2, 2), (3, 3)]
