@@ -24,7 +24,6 @@ from lethe.llm.word_tokens import WordTokens
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
 GROUP_PIECES = 50_000
-PAIRED = 16  # a bin's longest pieces that are offered two at a time
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -77,10 +76,10 @@ def best_fit(lengths: np.ndarray, size: int) -> np.ndarray:
 def improve(at: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     """Empty bins by exchanges that increase the sum of squared fills.
 
-    The emptiest bin gives to fuller ones with room: a piece alone, a piece for a shorter one or
-    two pieces for a shorter one, taking the exchange that fills the other bin most. Once it is
-    empty the next bin follows. The search ends at a bin that keeps a piece no exchange can
-    place, or when the room in all bins together could not hold a whole one.
+    The emptiest bin gives to fuller ones with room: one or two pieces, alone or for a shorter
+    one, taking the exchange that fills the other bin most. Once it is empty, or no exchange is
+    left for it, the next bin follows. The search ends when the room in all bins together could not
+    hold a whole one.
     """
     at = at.copy()
     fill = np.bincount(at, lengths).astype(np.int64)
@@ -99,8 +98,6 @@ def improve(at: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
                 at[take[0]] = victim
             fill[to] += gain
             fill[victim] -= gain
-        if fill[victim]:
-            break
     return np.unique(at, return_inverse=True)[1]
 
 
@@ -108,21 +105,24 @@ def _exchange(own: np.ndarray, others: np.ndarray, lengths: np.ndarray, room: np
     """(pieces to give, (a piece of the other bin, whether it comes back), gain) or None."""
     if not len(others):
         return None
-    best, most = None, 0
-    own = own[np.argsort(-lengths[own], kind="stable")]
-    pairs = [own[[i, j]] for i in range(min(len(own), PAIRED)) for j in range(i + 1, min(len(own), PAIRED))]
-    for give in [*own.reshape(-1, 1), *pairs]:
-        total = int(lengths[give].sum())
-        if total <= most:
-            continue
-        if len(give) == 1 and (fits := room >= total).any():
-            best, most = (give, (others[np.argmin(np.where(fits, room, np.iinfo(np.int64).max))], False), total), total
-        net = total - lengths[others]
-        net[net > room] = 0
-        k = int(np.argmax(net))
-        if net[k] > most:
-            best, most = (give, (others[k], True), int(net[k])), int(net[k])
-    return best
+    # Of pieces of equal length two are enough, so that a bin of many short ones has few pairs.
+    own = own[np.argsort(lengths[own], kind="stable")]
+    kept = np.ones(len(own), bool)
+    kept[2:] = lengths[own[2:]] != lengths[own[:-2]]
+    own = own[kept]
+    i, j = np.triu_indices(len(own), 1)
+    totals = np.concatenate([lengths[own], lengths[own[i]] + lengths[own[j]]])
+    order = np.argsort(totals, kind="stable")
+    # The most that may come for each piece of another bin, or for nothing.
+    back = np.concatenate([lengths[others], np.zeros(len(others), np.int64)])
+    fits = np.searchsorted(totals[order], back + np.tile(room, 2), "right") - 1
+    gains = np.where(fits >= 0, totals[order[fits]] - back, 0)
+    best = int(np.argmax(gains))
+    if gains[best] <= 0:
+        return None
+    chosen = order[fits[best]]
+    give = own[[chosen]] if chosen < len(own) else np.array([own[i[chosen - len(own)]], own[j[chosen - len(own)]]])
+    return give, (others[best % len(others)], best < len(others)), int(gains[best])
 
 
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:

@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 import string
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +39,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-NUMBER = re.compile(r"\+?\(?[0-9][0-9().-]*(?:\x20[0-9().-]+)*[0-9]|(?<![A-Za-z.])[A-Za-z][A-Za-z.]*[0-9]+")
+# A name with a number, or a run of digits, marks and single spaces. Neither gives back what it took.
+NUMBER = re.compile(r"(?<![A-Za-z.])[A-Za-z][A-Za-z.]*+[0-9]++|(?P<run>[0-9][0-9().-]*+(?:\x20[0-9().-]++)*+)")
 WORD = re.compile(r"\S+")
 LABELS = 1 + len(KINDS)  # 0 is no entity
 DAMPING = 0.3  # of each new message, the share of the old one
@@ -60,6 +62,20 @@ def _digits(text: str) -> str:
     return "".join(DIGIT.findall(text))
 
 
+def _numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Names with a number, and runs of digits up to the last digit that follows a digit or a mark."""
+    for m in NUMBER.finditer(text):
+        start, end = m.span()
+        if m["run"]:
+            while end > start + 1 and not (text[end - 1].isdigit() and text[end - 2] != " "):
+                end -= 1
+            if end == start + 1:
+                continue
+            start -= text[start - 1 : start] == "("
+            start -= text[start - 1 : start] == "+"
+        yield start, end
+
+
 def _emails(text: str) -> list[Span]:
     """Emails from left to right. Each '@' is looked at once, so long runs cost no more."""
     spans, done, at = [], 0, text.find("@")
@@ -120,11 +136,11 @@ def tokens(text: str, base: list[Span]) -> list[Token]:
     taken = sorted((a, b) for a, b, _ in found)
     starts = np.array([a for a, _ in taken])
     reach = np.maximum.accumulate([b for _, b in taken]) if taken else np.empty(0)
-    others = [m for m in WORD.finditer(text) if "@" in m[0]] if "@" in text else []
-    for m in [*others, *NUMBER.finditer(text)]:
-        before = int(np.searchsorted(starts, m.end()))
-        if not before or reach[before - 1] <= m.start():
-            found.append((*m.span(), 0))
+    others = [m.span() for m in WORD.finditer(text) if "@" in m[0]] if "@" in text else []
+    for start, end in [*others, *_numbers(text)]:
+        before = int(np.searchsorted(starts, end))
+        if not before or reach[before - 1] <= start:
+            found.append((start, end, 0))
     out = []
     for start, end, label in sorted(found):
         own = text[start:end]

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ from lethe.llm.frames import as_bytes, stored, texts
 
 WINDOW = 10
 NEAR_TERMS = 6  # the item's rarest terms that must be close together
-MAX_TEST_WORDS = 20_000_000  # what search() sends to every task, about 100 MB
+PART_CHARACTERS = 10_000_000  # of test items searched for at a time, which bounds what goes to every task
 _CANDIDATES = 2_000_000  # phrase candidates checked at a time
 
 _LETTERS = bytes(
@@ -100,14 +102,13 @@ class TestItems:
     spans: np.ndarray  # each item's length in words
 
 
-def read_items(items: DataFrame, id_column: str = "item_id") -> list[tuple[str, list[bytes]]]:
-    """(id, terms) of each test item. Test sets are small beside the corpus; larger ones than
-    ``MAX_TEST_WORDS`` raise an error and must be searched for in parts."""
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > 6 * MAX_TEST_WORDS:
-        raise ValueError(f"{size} characters of test items; search for them in parts")
-    rows = items.select(F.col(id_column).cast("string"), F.coalesce("text", F.lit(""))).collect()
-    return [(name, terms(text.encode())) for name, text in rows]
+def _parts(items: DataFrame, id_column: str, most: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+    """(id, terms) of the test items, in parts of about ``most`` characters; an item stays whole."""
+    named = items.select(F.col(id_column).cast("string").alias("name"), F.coalesce("text", F.lit("")).alias("text"))
+    parts = 1 + (named.agg(F.sum(F.length("text"))).first()[0] or 0) // most
+    for part in range(parts):
+        rows = named.where(F.pmod(F.xxhash64("name", "text"), F.lit(parts)) == part).collect()
+        yield [(name, terms(text.encode())) for name, text in rows]
 
 
 def _windows(items: list[tuple[str, list[bytes]]], frequency: dict[bytes, int], window: int) -> TestItems:
@@ -124,7 +125,7 @@ def _windows(items: list[tuple[str, list[bytes]]], frequency: dict[bytes, int],
     inside = offsets[None, :] < widths[:, None]
     rarity = np.where(inside, counts[stream[np.minimum(starts[:, None] + offsets, max(0, len(stream) - 1))]]
                       if len(stream) else 0, np.iinfo(np.int64).max)
-    by_rarity = np.argsort(rarity, axis=1, kind="stable")
+    by_rarity = np.argsort(rarity, axis=1, kind="stable").astype(np.int16)
     by_rarity[~np.take_along_axis(inside, by_rarity, 1)] = -1
     near = []
     for b, (_, w) in zip(begins[:-1], items, strict=True):
@@ -174,9 +175,10 @@ def _near(tests: TestItems, postings: dict[int, np.ndarray]) -> Iterator[tuple[i
 def search(index: DataFrame, items: list[tuple[str, list[bytes]]], window: int = WINDOW) -> DataFrame:
     """Matches of the test items in every indexed document.
 
-    Returns (doc_id, n_words, n_hit, items, near_items): the document's words, those inside an
-    occurrence of a window, the ids of the items with such windows and of the items whose
-    rarest terms are close together, both sorted and distinct.
+    Returns (doc_id, n_words, n_hit, items, near_items, spans): the document's words, those inside
+    an occurrence of a window, the ids of the items with such windows and of the items whose
+    rarest terms are close together, both sorted and distinct, and the runs of words that were
+    hit as [first, end).
     """
     spark = index.sparkSession
     wanted = spark.createDataFrame([(bytearray(t),) for t in {t for _, w in items for t in w}], "term binary")
@@ -205,19 +207,55 @@ def search(index: DataFrame, items: list[tuple[str, list[bytes]]], window: int =
                 hits[doc].add(t.names[item])
         for item, at in _near(t, postings):
             near[np.searchsorted(begins, at, "right") - 1].add(t.names[item])
-        covered = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
+        hit = np.cumsum(edges[:-1]) > 0
+        covered = np.concatenate([[0], np.cumsum(hit)])
+        spans: list[list[dict]] = [[] for _ in doc_ids]
+        for first, end in np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]))).reshape(-1, 2):
+            doc = np.searchsorted(begins, first, "right") - 1
+            spans[doc].append({"first": int(first - begins[doc]), "end": int(end - begins[doc])})
         return pd.DataFrame({
             "doc_id": pd.array(doc_ids, "Int64"), "n_words": np.diff(begins) - 1,
             "n_hit": covered[begins[1:]] - covered[begins[:-1]],
             "items": [sorted(x) for x in hits], "near_items": [sorted(x) for x in near],
+            "spans": spans,
         })
 
     kept = index.join(F.broadcast(wanted), "term", "left_semi").unionByName(index.where("term is null"))
     return kept.groupBy("block").applyInPandas(
-        find, "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, near_items array<string>")
+        find, "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, near_items array<string>, "
+              "spans array<struct<first:int,end:int>>")
 
 
-def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW, id_column: str = "item_id") -> DataFrame:
-    """``search`` for all ``items`` in ``documents``, through an index of the terms they use."""
-    tests = read_items(items, id_column)
-    return search(build(documents, {t for _, w in tests for t in w}), tests, window)
+def contamination(
+    documents: DataFrame, items: DataFrame, window: int = WINDOW, id_column: str = "item_id", part_characters: int = PART_CHARACTERS,
+) -> DataFrame:
+    """``search`` for all ``items`` in ``documents``, through an index of the terms they use.
+
+    Large test sets are searched for in parts, each through an index of its own terms, and the
+    matches of the parts are united.
+    """
+    look = lambda docs, tests: search(build(docs, {t for _, w in tests for t in w}), tests, window)
+    parts = _parts(items, id_column, part_characters)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return look(documents, first)
+    # A number of their own tells rows apart whose doc_id is null or shared.
+    numbered = stored(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    texts_only = numbered.select(F.col("row").alias("doc_id"), "text")
+    found = [stored(look(texts_only, tests), "part-matches") for tests in chain([first, second], parts)]
+    joined = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name))))
+    united = reduce(DataFrame.unionByName, found).groupBy(F.col("doc_id").alias("row")).agg(
+        F.max("n_words").alias("n_words"), joined("items").alias("items"), joined("near_items").alias("near_items"),
+        joined("spans").alias("spans"))
+    # Spans of different parts may overlap; by their starts, each adds what lies beyond those before it.
+    spans = F.aggregate(
+        "spans", F.expr("array(named_struct('first', 0, 'end', 0))"),
+        lambda done, s: F.when(
+            s["first"] > F.element_at(done, -1)["end"], F.concat(done, F.array(s))
+        ).otherwise(F.concat(
+            F.slice(done, F.lit(1), F.size(done) - 1),
+            F.array(F.struct(F.element_at(done, -1)["first"].alias("first"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))))))
+    merged = united.withColumn("spans", F.filter(spans, lambda s: s["end"] > s["first"])).withColumn(
+        "n_hit", F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["first"]))
+    return numbered.select("doc_id", "row").join(merged, "row").select(
+        "doc_id", "n_words", "n_hit", "items", "near_items", "spans")

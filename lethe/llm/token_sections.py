@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from lethe.llm.frames import map_batches, texts
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")  # white space as SPLIT knows it
 RULES = ("first", "last", "share")
 COUNTS = "doc_id bigint, section string, start bigint, end bigint, n_tokens double, n_crossing bigint"
 
@@ -43,6 +45,18 @@ def _encoding(rank_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding(rank_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def _ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a text. Very long white space, on which the splitting pattern runs out of
+    stack, is encoded as the one piece that the pattern makes of it: all but the last character,
+    which goes with what follows."""
+    out, done = [], 0
+    for m in LONG_SPACE.finditer(text):
+        end = m.end() if m.end() == len(text) else m.end() - 1
+        out += [encoding.encode_ordinary(text[done : m.start()]), encoding._encode_single_piece(text[m.start() : end])]
+        done = end
+    return np.concatenate([np.array(x, np.int64) for x in [*out, encoding.encode_ordinary(text[done:])]])
+
+
 def attributed(ends: np.ndarray, first: np.ndarray, end: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
     """(tokens, crossing tokens) of the byte intervals [first, end), given where tokens end."""
     edges = np.concatenate([[0], ends])
@@ -82,7 +96,7 @@ def section_tokens(
         given = batch.column(2).to_pylist() if batch.num_columns > 2 else None
         for row, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
             spans = _lines(text) if given is None else [(s["section"], s["start"], s["end"]) for s in given[row]]
-            ends = np.cumsum(sizes[np.array(encoding.encode_ordinary(text), np.int64)])
+            ends = np.cumsum(sizes[_ids(encoding, text)])
             raw = np.frombuffer(text.encode(), np.uint8)
             at = np.append(np.flatnonzero(raw & 0xC0 != 0x80), len(raw))  # where each character begins
             start, end = (np.clip([s[k] for s in spans], 0, len(at) - 1) for k in (1, 2))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import base64
 import json
+import os
+import random
 import re
+import time
 
 import numpy as np
 import pytest
 
-from lethe.llm import divergence, line_dedup, pii, positional_index, repeats, secret_scan, token_sections
+from lethe.llm import divergence, line_dedup, packing, pii, positional_index, repeats, secret_scan, token_sections
 from lethe.llm.cuckoo import CuckooFilter
 
 
@@ -142,3 +145,41 @@ def test_near_items(spark):
     items = spark.createDataFrame([("i", "gamma beta alpha")], "item_id string, text string")
     got = {r.doc_id: (r.n_hit, r.near_items) for r in positional_index.contamination(docs, items).collect()}
     assert got == {1: (0, []), 2: (0, []), 3: (0, ["i"])}
+
+
+def test_large_test_sets_are_searched_for_in_parts(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(300)]
+    some = lambda n: [rng.choice(words) for _ in range(n)]
+    items = [(i, " ".join(some(30))) for i in range(40)] + [(40, None), (41, "w1")]
+    docs = [(i % 20, " ".join(some(20) + items[i % 40][1].split()[:25] + items[i % 7][1].split()[5:] + some(9))) for i in range(60)]
+    docs += [(None, items[3][1]), (None, items[4][1]), (5, None)]
+    documents = spark.createDataFrame(docs, "doc_id bigint, text string")
+    tests = spark.createDataFrame(items, "item_id bigint, text string")
+    whole, parts = (sorted(map(repr, positional_index.contamination(documents, tests, part_characters=n).collect())) for n in (10**6, 700))
+    assert whole == parts and len(parts) == len(docs)
+
+
+def test_long_runs(spark):
+    """Long runs of digits and of white space take seconds, and count as they do in parts."""
+    began = time.monotonic()
+    assert list(pii._numbers("0 1 " * 250_000)) == []
+    docs = spark.createDataFrame([(1, "0 1 " * 250_000), (2, "call 0 1 22 3")], "doc_id bigint, text string")
+    assert pii.personal_data(docs).count() == 2
+    text = "a" + " " * 3_000_000 + "b" + "\n" * 3_000_000
+    spaces = spark.createDataFrame([(1, text), (2, "x" + " " * 12_000 + "y\n" + "\t" * 11_000)], "doc_id bigint, text string")
+    got = token_sections.line_tokens(spaces, os.environ["TOKENIZER_DIR"])
+    assert got.where("doc_id = 1").count() == 3_000_001
+    encoding, _ = token_sections._encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    short = spaces.where("doc_id = 2").first().text
+    assert token_sections._ids(encoding, short).tolist() == encoding.encode_ordinary(short)
+    assert got.where("doc_id = 2").agg({"n_tokens": "sum"}).first()[0] == len(encoding.encode_ordinary(short))
+    assert time.monotonic() - began < 120
+
+
+def test_local_search_saves_sequences():
+    lengths = np.random.default_rng(0).integers(600, 800, 1000)
+    first = packing.best_fit(lengths, 2048)
+    better = packing.improve(first, lengths, 2048)
+    assert np.bincount(better, lengths).max() <= 2048
+    assert len(set(better)) <= 0.97 * len(set(first))
