@@ -42,10 +42,10 @@ from lethe.sources.store import new_run_root
 LONGEST = 5
 SHARDS = 3
 FILTER_BITS = 1 << 26
-BUNDLE_WORDS = 1_000_000  # words encoded together; bounds a task's memory
-HELD_ROWS = 1_000_000  # counts that a task holds before it passes them on
+BUNDLE_WORDS = 400_000  # words encoded together; bounds a task's memory
+HELD_ROWS = 400_000  # counts that a task holds; it passes them on when summing them does not halve their number
 SALTS = 64
-KEY_BITS = 40  # short keys keep the shuffles small; phrases that share one are told apart by the last scan
+KEY_BITS = 36  # short keys keep the shuffles small; phrases that share one are told apart by the last scan
 BROADCAST_KEYS = 1_000_000  # about 16 MB
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -142,7 +142,6 @@ def _over_bundles(
 
         def summed() -> list[pa.RecordBatch]:
             table = pa.Table.from_batches(held)
-            held.clear()
             keys = table.schema.names[:-1]
             sums = table.group_by(keys).aggregate([("n", "sum")])
             return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
@@ -151,7 +150,10 @@ def _over_bundles(
             for i in range(batch.num_rows):
                 held += make(*(column[i] for column in batch.columns), *received)
                 if sum(b.num_rows for b in held) >= HELD_ROWS:
-                    yield from summed()
+                    held = summed()
+                    if sum(b.num_rows for b in held) >= HELD_ROWS // 2:
+                        yield from held
+                        held = []
         if held:
             yield from summed()
 
@@ -202,7 +204,7 @@ def frequent_phrases(
     the number of words of each language, as (lang, n_words). ``filter_bits`` is a power of two."""
     spark = documents.sparkSession
     path = new_run_root(spark, "phrase-shards")
-    _bundles(documents, bundle_words).write.partitionBy("shard").parquet(path)
+    _bundles(documents, bundle_words).write.partitionBy("shard").parquet(path, compression="zstd")
     bundles = spark.read.schema("lang string, n_words bigint, words array<binary>, keys binary, codes binary, shard int").parquet(path)
     # The bitmaps before each of the latest steps, from one cycle ago to now.
     bitmaps = deque([np.zeros(filter_bits // 8, np.uint8)], maxlen=SHARDS + 1)
@@ -213,7 +215,7 @@ def frequent_phrases(
         before = bitmaps[0] if step >= SHARDS else None
         found = _over_bundles(shard.select("keys", "codes"), (bitmaps[-1], before), _counts, "key bigint, n bigint")
         counts.append(f"{path}-step-{step}")
-        found.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(counts[-1])
+        found.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(counts[-1], compression="zstd")
         # A phrase is counted in one cycle, so its count so far lies in the latest steps.
         if len(counts) > SHARDS:
             fs.delete_tree(spark, counts.popleft())
