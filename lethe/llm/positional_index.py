@@ -193,10 +193,10 @@ def search(index: DataFrame, items: list[tuple[str, list[bytes]]], window: int =
         directory = rows[rows["term"].isna()].iloc[0]
         begins, doc_ids = np.asarray(directory["positions"], np.int64), directory["doc_ids"]
         postings = {
-            t.numbers[bytes(term)]: np.asarray(at, np.int64)
+            t.numbers[bytes(term)]: np.asarray(at, np.int32)
             for term, at in zip(rows["term"], rows["positions"], strict=True) if term is not None and bytes(term) in t.numbers
         }
-        edges = np.zeros(begins[-1] + 1, np.int64)
+        edges = np.zeros(begins[-1] + 1, np.int32)  # short numbers, as a block has millions of places
         hits: list[set[str]] = [set() for _ in doc_ids]
         near: list[set[str]] = [set() for _ in doc_ids]
         for window_number, start in _phrases(t, postings, int(begins[-1])):
@@ -207,15 +207,16 @@ def search(index: DataFrame, items: list[tuple[str, list[bytes]]], window: int =
                 hits[doc].add(t.names[item])
         for item, at in _near(t, postings):
             near[np.searchsorted(begins, at, "right") - 1].add(t.names[item])
-        hit = np.cumsum(edges[:-1]) > 0
-        covered = np.concatenate([[0], np.cumsum(hit)])
+        hit = np.cumsum(edges[:-1], dtype=np.int32) > 0
+        covered = np.zeros(len(edges), np.int32)
+        np.cumsum(hit, out=covered[1:])
         spans: list[list[dict]] = [[] for _ in doc_ids]
         for first, end in np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]))).reshape(-1, 2):
             doc = np.searchsorted(begins, first, "right") - 1
             spans[doc].append({"first": int(first - begins[doc]), "end": int(end - begins[doc])})
         return pd.DataFrame({
             "doc_id": pd.array(doc_ids, "Int64"), "n_words": np.diff(begins) - 1,
-            "n_hit": covered[begins[1:]] - covered[begins[:-1]],
+            "n_hit": (covered[begins[1:]] - covered[begins[:-1]]).astype(np.int64),
             "items": [sorted(x) for x in hits], "near_items": [sorted(x) for x in near],
             "spans": spans,
         })
