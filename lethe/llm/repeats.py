@@ -1,9 +1,11 @@
-"""Find passages that occur more than once in a corpus, by relative Lempel-Ziv factors.
-
-A text is parsed greedily into factors. A factor reaches as far as the windows of ``WINDOW``
-words go on choosing the same anchor, the smallest hash of the eight-word runs in the window.
-The choice depends on the window's words alone, so equal passages are cut in the same places and
-can only match factors filed under the same anchor: these are the reference blocks.
+"""Find passages that occur more than once in a corpus, by factors that are cut by content.
+
+A text is cut into factors. A factor reaches as far as the windows of ``WINDOW`` words go on
+choosing the same anchor, the smallest hash of the eight-word runs in the window. The choice
+depends on the window's words alone, so equal passages are cut in the same places and can only
+match factors filed under the same anchor: these are the reference blocks. Relative Lempel-Ziv
+parsing would cut where the longest match with a block ends instead, for which every task would
+need the index of all blocks.
 
 * An anchor found once has no partner, and its windows are unique.
 * A factor that equals a reference block whole is a duplicate span.
