@@ -273,7 +273,7 @@ def test_near_duplicate_comments_against_jaccard(spark):
     df = spark.createDataFrame(rows, "engagement_id string, engaging_user_id string, comment_text string")
     got = text_scan.near_duplicate_comments(df).collect()
     assert len(got) == 1
-    assert got[0].comments == 4 and got[0].accounts == 4
+    assert got[0].comments == 5 and got[0].accounts == 5  # the one without an id is a comment too
 
     # Brute force: the four spam variants are pairwise similar, the others are not.
     import re
