@@ -11,6 +11,7 @@ DAILY_LOAD_TIME = dt.datetime(2025, 1, 15, 0, 0, 0)  # daily merge, L1 > L0
 RUN_TIME = dt.datetime(2025, 1, 15, 0, 0, 0)  # erasure run time written to the audit log
 AS_OF = dt.datetime(2025, 1, 15, 0, 0, 0)  # "now" for open-request ages
 DEADLINE_DAYS = 30
+IDLE_TIME = dt.timedelta(days=365)  # after which an account counts as inactive
 DIGEST_SALT = "lethe-erasure-digest-v1"
 SESSION_GAP_MINUTES = 30
 TOP_K = 100

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lethe.functions.columns import hash_draw
 from lethe.operators import analytics, audit, daily, erasure, graph, loading, quality, relapse, sketches, text_scan
 from lethe.plans import defaults as D
-from lethe.plans import fact_repairs
+from lethe.plans import fact_repairs, inactive_users
 from lethe.plans.daily_job import daily_merge as run_daily_merge
 from lethe.plans.daily_job import merge_fact_feed, merge_profile_feed
 from lethe.plans.erasure_job import erase_requests, erase_user as run_erase_user, residue_of
@@ -375,6 +375,12 @@ def erasure_spot_check_sample(spark: SparkSession, feed_dir: str) -> DataFrame:
     return drawn.distinct()
 
 
+def erase_inactive_users(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Erase everybody whose account has been idle for a year, with the rows each step changed."""
+    store = reloaded_store(spark, feed_dir, "inactive_users")
+    return inactive_users.erase_inactive_users(store, D.RUN_TIME, D.IDLE_TIME, uuid.uuid4().hex)
+
+
 def suppress_erased(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Reload the tables and merge the daily feeds without the people erased before, and count
     the incoming rows that each erasure rule changed or dropped."""
