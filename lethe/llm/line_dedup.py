@@ -12,8 +12,8 @@ keys that cross the threshold are inserted in or deleted from their shard's filt
 index always equals one built from the remaining documents.
 
 The filters answer for most lines that nothing repeats them, so only hits are shuffled to the
-exact table. They travel to the tasks while they are small; past ``FILTER_BYTES`` every
-reference joins the exact table instead, with the same result.
+exact table. They travel to every task while they are small; past ``FILTER_BYTES`` each shard's
+filter meets the references of that shard in the tasks that hold them, and the driver sees none.
 
 A line's key is the line without white space at its ends and with A-Z lower-cased. Rows that
 share a doc_id count as one document. A null text is one empty line.
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,7 @@ MIN_DOCUMENTS = 5
 MIN_CHARACTERS = 40
 SHARD_KEYS = 200_000  # repeated keys in a shard's filter when the index is built
 FILTER_BYTES = 64 << 20
+SHARD_PARTS = 32  # tasks that share a shard's references, so that one frequent line does not fill a task
 KEY = ["k0", "k1"]  # the two halves of a 128-bit hash
 
 
@@ -144,11 +146,40 @@ def delete(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     return _recounted(index, stored(index.references.join(ids, "doc_id", "left_anti"), "line-references"), gone)
 
 
+def _tested_by_shard(index: LineIndex, references: DataFrame) -> DataFrame:
+    """``references`` without those that the filter of their shard rules out.
+
+    A filter is sorted before the references of its shard, so a task holds one filter at a time
+    and streams the references past it."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SHARD_PARTS - 1))).alias("part")
+    part = F.pmod(F.hash("doc_id"), F.lit(SHARD_PARTS)).alias("part")
+    rows = index.filters.select("shard", parts, "filter").unionByName(
+        references.select(_shard(index.shards), part, *KEY, "doc_id"), allowMissingColumns=True)
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = None
+        for batch in batches:
+            filters, keys = batch.column("filter"), batch.column("k0").fill_null(0).to_numpy().view(np.uint64)
+            hit = np.zeros(len(keys), bool)
+            new = np.flatnonzero(filters.is_valid().to_numpy(zero_copy_only=False))
+            for start, end in pairwise([-1, *new.tolist(), len(keys)]):
+                if start >= 0:
+                    table = CuckooFilter.from_bytes(filters[start].as_py())
+                # A shard without repeated keys has no filter. Another's then lets some of its references
+                # pass, which the exact table drops.
+                if table and end > start + 1:
+                    hit[start + 1 : end] = table.contains(keys[start + 1 : end])
+            yield batch.select([*KEY, "doc_id"]).filter(pa.array(hit))
+
+    placed = rows.repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("filter").isNull())
+    return placed.mapInArrow(test, "k0 bigint, k1 bigint, doc_id bigint")
+
+
 def _maybe_repeated(index: LineIndex, references: DataFrame) -> DataFrame:
     """``references`` without those that the filters rule out."""
     size = index.filters.agg(F.sum(F.length("filter"))).first()[0] or 0
     if size > FILTER_BYTES:
-        return references
+        return _tested_by_shard(index, references)
     tables = {r["shard"]: CuckooFilter.from_bytes(r["filter"]) for r in index.filters.collect()}
     shards = index.shards
 

@@ -36,6 +36,24 @@ def test_line_index_is_reversible(spark):
         assert got == want
 
 
+def test_large_filters_meet_their_references(spark, monkeypatch):
+    """Filters too large for every task rule out the same references, a frequent line's included."""
+    lines = [f"This is line number {i} of those that some documents share." for i in range(400)]
+    rows = [(d, "\n".join([lines[0], *lines[d % 40 :: 40], f"This line stands in document {d} and in no other one."])) for d in range(400)]
+    docs = spark.createDataFrame([*rows, (400, None), (None, lines[0])], "doc_id bigint, text string")
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 50)
+    index = line_dedup.build(docs)
+    assert index.shards == index.filters.count() == 8
+    some = lambda: sorted((str(r.doc_id), r.without) for r in line_dedup.without_repeated_lines(docs, index).collect())
+    small = some()
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES", 0)
+    assert some() == small and sum(w.n_dropped for _, w in small) > 3_000
+    repeated = index.references.join(index.repeated, line_dedup.KEY, "left_semi").count()
+    left = line_dedup._maybe_repeated(index, index.references)
+    assert left.join(index.repeated, line_dedup.KEY, "left_semi").count() == repeated
+    assert left.count() <= repeated + 5 < index.references.count() - 300
+
+
 def test_cuckoo_filter():
     keys = np.random.default_rng(1).integers(0, 2**64, 30_000, np.uint64)
     table = CuckooFilter(5_000)  # too small for them all, so some spill
