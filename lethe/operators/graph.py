@@ -3,7 +3,7 @@
 Each iteration is a join of the edge list with the current labels or ranks followed by a
 grouped aggregate with map-side combine, so a hub with a third of all edges is reduced per
 partition before the shuffle. Lineage is cut with ``checkpoint()`` into the session's
-checkpoint folder, so a lost executor recomputes at most a few iterations.
+checkpoint folder, so a lost executor recomputes at most one iteration.
 """
 
 from __future__ import annotations
@@ -12,9 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _jumped(step: DataFrame) -> DataFrame:
+    """Each node's label replaced by the label of its label, where that is smaller.
+
+    ``step`` is checkpointed, so Spark shuffles both sides and can split the rows of a frequent
+    label; straight from the aggregate, one task would get a giant component whole."""
+    labels = step.select(F.col("node").alias("label"), F.col("label").alias("_l2"))
+    return step.join(labels, "label", "left").select(
+        "node", F.least("label", F.coalesce("_l2", "label")).alias("label"), "_old")
+
+
 def connected_components(
     edges: DataFrame, nodes: DataFrame | None = None, max_iterations: int = 200,
-    checkpoint_every: int = 2,
 ) -> DataFrame:
     """(node, component, component_size) where ``component`` is the smallest node id (as
     text) in the node's connected component.
@@ -26,13 +35,13 @@ def connected_components(
     """
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    both = both.checkpoint()
     verts = both.select(F.col("src").alias("node"))
     if nodes is not None:
         verts = verts.unionByName(nodes.select("node").where(F.col("node").isNotNull()))
     labels = verts.distinct().select("node", F.col("node").alias("label")).checkpoint()
-    both = both.checkpoint()
 
-    for i in range(max_iterations):
+    for _ in range(max_iterations):
         nb = both.join(labels.select(F.col("node").alias("src"), F.col("label").alias("_l")), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("_l").alias("_nl"))
@@ -40,10 +49,7 @@ def connected_components(
             "node", F.least("label", F.coalesce("_nl", "label")).alias("label"),
             F.col("label").alias("_old"),
         )
-        jumped = step.join(
-            step.select(F.col("node").alias("label"), F.col("label").alias("_l2")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("_l2", "label")).alias("label"), "_old")
-        new = jumped.checkpoint() if (i + 1) % checkpoint_every == 0 else jumped.cache()
+        new = _jumped(step.checkpoint()).checkpoint()
         # The previous label travels with each row, so the test is a scan, not another join.
         changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.drop("_old")
