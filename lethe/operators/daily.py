@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lethe.functions.timeparse import parse_event_time
+from lethe.operators.erasure import _sized
 from lethe.operators.loading import stamp_version
+from lethe.sources.store import TableStore
 from lethe.specs import PROFILES, FeedSpec
 
 ARRIVAL = ("landed_at", "source_file")
+WITHDRAWN_FILES = "withdrawn_files"  # table, landed_at, source_file
 
 
 # ---------------------------------------------------------------------------- binding
@@ -39,6 +42,16 @@ def align_daily(spec: FeedSpec, raw: DataFrame, keep_arrival: bool | None = None
     return raw.select(cols)
 
 
+def without_withdrawn(store: TableStore, spec: FeedSpec, raw: DataFrame) -> DataFrame:
+    """The rows of a daily feed but those of files that were taken back. A file of the same name
+    that lands at another time is a new file."""
+    if not store.exists(WITHDRAWN_FILES):
+        return raw
+    files = store.read(WITHDRAWN_FILES).where(F.col("table") == spec.table).select(*[F.col(c).alias(f"_w_{c}") for c in ARRIVAL]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in ARRIVAL]
+    return raw.join(_sized(files), same, "left_anti")
+
+
 # ---------------------------------------------------------------------------- quarantine
 def quarantine_reason(spec: FeedSpec) -> Column:
     """'null_key' for a NULL or blank key, 'bad_time' for time text that does not parse,

@@ -112,13 +112,17 @@ def table_row_counts(store: TableStore, tables: list[str] | None = None) -> Data
     return counts.select("table", "row_count", (F.col("row_count") > 0).alias("loaded"))
 
 
-def rows_as_text(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(table, values) for every row: its feed columns as text, times to the microsecond."""
+def rows_as_text(tables: Mapping[str, DataFrame], versions: bool = False) -> DataFrame:
+    """(table, values) for every row: its feed columns as text, times to the microsecond. With
+    ``versions``, the load time and state of profiles follow."""
     def text(f) -> Column:
         if isinstance(f.dataType, T.TimestampNTZType):
             return F.date_format(f.name, "yyyy-MM-dd HH:mm:ss.SSSSSS")
         return F.col(f.name).cast("string")
 
+    def columns(spec: FeedSpec) -> list[Column]:
+        schema = tables[spec.table].schema
+        return [text(schema[c]) for c in (schema.names if versions else spec.columns)]
+
     return reduce(DataFrame.unionByName, [
-        tables[s.table].select(F.lit(s.table).alias("table"), F.array(*map(text, s.schema.fields)).alias("values"))
-        for s in ALL_SPECS])
+        tables[s.table].select(F.lit(s.table).alias("table"), F.array(*columns(s)).alias("values")) for s in ALL_SPECS])

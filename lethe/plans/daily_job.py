@@ -17,6 +17,7 @@ from lethe.operators.daily import (
     profile_source,
     scd2_profiles,
     upsert_facts,
+    without_withdrawn,
 )
 from lethe.operators.erasure import _sized, suppress_incoming, suppression_maps
 from lethe.sources import fs
@@ -112,8 +113,8 @@ def _merge_all(
     """Merge the ``incoming`` rows of every table; ``daily_feeds`` are the rows as they arrived."""
 
     def merge_one(spec) -> tuple:
-        raw = incoming[spec.table]
         try:
+            raw = without_withdrawn(store, spec, incoming[spec.table])
             source_rows = daily_feeds[spec.daily_feed].count()
             if spec is PROFILES:
                 m = merge_profile_feed(store, raw, load_time, scd2=scd2, tag=tag)

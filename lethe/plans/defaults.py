@@ -19,3 +19,6 @@ HEAVY_PHI = 0.001
 SPOT_CHECK_FRACTION = 0.01
 SPOT_CHECK_SEED = 20250115
 LATE_DELAY_HOURS = 24
+WITHDRAWN_DAY = dt.date(2025, 1, 7)  # whose daily files are taken back
+RELEASE_SALT = "release-1"
+RELEASE_K = 5  # users who must share a country and sign-up year for a release to show them

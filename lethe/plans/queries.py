@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.functions.columns import hash_draw
-from lethe.operators import analytics, audit, daily, erasure, graph, loading, quality, relapse, sketches, text_scan
+from lethe.operators import analytics, audit, daily, erasure, graph, loading, pseudonyms, quality, relapse, sketches, text_scan
 from lethe.plans import defaults as D
-from lethe.plans import fact_repairs, inactive_users
+from lethe.plans import fact_repairs, inactive_users, withdrawal
 from lethe.plans.daily_job import daily_merge as run_daily_merge
 from lethe.plans.daily_job import merge_fact_feed, merge_profile_feed
 from lethe.plans.erasure_job import erase_requests, erase_user as run_erase_user, residue_of
@@ -381,6 +381,22 @@ def erase_inactive_users(spark: SparkSession, feed_dir: str) -> DataFrame:
     return inactive_users.erase_inactive_users(store, D.RUN_TIME, D.IDLE_TIME, uuid.uuid4().hex)
 
 
+def pseudonymous_release(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """A copy of the data tables for analysts, without anything that tells people apart."""
+    copy = TableStore(spark, new_run_root(spark, "release"))
+    pseudonyms.release(loaded_tables(spark, feed_dir), copy, D.RELEASE_SALT, D.RELEASE_K)
+    return loading.rows_as_text({s.table: copy.read(s.table) for s in ALL_SPECS})
+
+
+def withdraw_daily_files(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Take back one day's daily files after all were merged, and list the rows that changed."""
+    store = TableStore(spark, new_run_root(spark, "withdrawal"))
+    store.overwrite(AUDIT_TABLE, erasure_audit(spark, feed_dir))
+    feeds, dailies = historical(spark, feed_dir), daily_feeds(spark, feed_dir)
+    withdrawal.rebuild(store, feeds, dailies, D.LOAD_TIME)
+    return withdrawal.withdraw_day(store, feeds, dailies, D.WITHDRAWN_DAY, D.LOAD_TIME)
+
+
 def suppress_erased(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Reload the tables and merge the daily feeds without the people erased before, and count
     the incoming rows that each erasure rule changed or dropped."""
