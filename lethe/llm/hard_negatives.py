@@ -62,7 +62,9 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 def _codebooks(rows: DataFrame, width: int) -> list[np.ndarray]:
     """``CODEWORDS`` centres for each half, by Lloyd's method on a sample of bounded size."""
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()
+    share = max(1, rows.count() // SAMPLE_ROWS)  # leaves little more than the sample to be sorted
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select(
+        "vector").toArrow()
     x = _matrix(sample.column("vector").combine_chunks(), width) if sample.num_rows else np.zeros((1, width))
     books = []
     for half in np.split(x, [width // 2], axis=1):
@@ -232,10 +234,9 @@ def _found(packs: DataFrame, index: DataFrame, same: bool, k: int) -> DataFrame:
                 columns = np.array(hits, np.int64).reshape(-1, 5).T
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "key", "slot", "id", "score"])
 
-    parts = max(1, index.count())
-    met = packs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(
-        index.withColumn("part", F.pmod(F.hash("block"), F.lit(parts))), "part")
-    found = met.drop("part", "block").mapInArrow(run, "anchor bigint, key bigint, slot bigint, id bigint, score bigint")
+    # Spark takes packs of binary columns for small and would broadcast them all; here a task reads a few files of each side.
+    met = index.drop("block").crossJoin(stored(packs, "packs").hint("shuffle_replicate_nl"))
+    found = met.mapInArrow(run, "anchor bigint, key bigint, slot bigint, id bigint, score bigint")
     order = Window.partitionBy("anchor", "key", "slot").orderBy(F.desc("score"), "id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

@@ -53,3 +53,11 @@ def test_search_leaves_out_far_cells(spark):
     block.visited = lambda anchor: (seen.append(cell) or (bound, cell) for bound, cell in visited(anchor))
     h._search(block, -1, 1, block.vectors[0], np.array([(-h._NONE, h._NONE)]), True, 5)
     assert 5 <= np.isin(block.cells, seen).sum() < len(block.ids) / 2
+
+
+def test_search_broadcasts_no_anchors(spark):
+    """Packs of anchors grow with the table, so they must not pass through Spark's driver."""
+    rows = h._rows(spark.createDataFrame(vectors(300, 2), SCHEMA), 256)
+    anchors = rows.withColumns({"key": F.col("id"), "positives": F.lit(None).cast("array<bigint>")})
+    found = h._found(h._packs(anchors, 8, lambda _: [(-h._NONE, h._NONE)]), h.stored(h._index(rows, 8), "index"), True, 5)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
