@@ -9,7 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from lethe.operators.clustering import activity_clusters
-from lethe.operators.text_scan import near_duplicate_comments
+from lethe.operators.text_scan import _rarest, _shingles, near_duplicate_comments
 from lethe.plans import queries as q
 from tests.conftest import scale_dir
 
@@ -83,3 +83,17 @@ def test_comments_with_shared_or_no_ids(spark):
             ("x", "u3", "a quite different remark"), ("x", "u4", "buy this now please"), ("x", "u5", "A quite different remark.")]
     feed = spark.createDataFrame(rows, "engagement_id string, engaging_user_id string, comment_text string")
     assert sorted((r.comments, r.accounts) for r in near_duplicate_comments(feed).collect()) == [(2, 2), (3, 3)]
+
+
+def test_similar_comments_share_a_rare_shingle():
+    """A fifth of the shingles is enough to meet all similar texts, whatever is known of their frequency."""
+    rng = random.Random(3)
+    for _ in range(300):
+        a = "".join(rng.choice("abcd ") for _ in range(rng.randrange(1, 90)))
+        b = a[: rng.randrange(len(a) + 1)] + rng.choice(["", "x", "xyz"]) + a[rng.randrange(len(a)) :]
+        known = {g: rng.randrange(4) for g in _shingles(a, 5) if rng.random() < 0.7}
+        x, y = _shingles(a, 5), _shingles(b, 5)
+        rare = set(_rarest(a, 5, 0.8, known))
+        assert len(rare) <= len(x) / 5 + 1
+        if len(x & y) >= 0.8 * len(x | y):
+            assert rare & set(_rarest(b, 5, 0.8, known))
