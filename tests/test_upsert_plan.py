@@ -39,3 +39,8 @@ def test_long_texts_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr("lethe.operators.erasure.BROADCAST_BYTES", 1000)
     short, long = (spark.createDataFrame([(1, "x" * n, ["y" * n])], "a int, b string, c array<string>") for n in (10, 600))
     assert fits_broadcast(short) and not fits_broadcast(long) and not fits_broadcast(short, 0)
+
+
+def test_many_short_rows_are_not_broadcast(spark):
+    """Rows take memory beside their texts, and every broadcast passes through Spark's driver."""
+    assert fits_broadcast(spark.range(1000)) and not fits_broadcast(spark.range(1_500_000))
