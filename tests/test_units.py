@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lethe.functions.timeparse import parse_event_time
-from lethe.operators import daily, erasure, graph, sketches
+from lethe.operators import analytics, daily, erasure, graph, sketches
 from lethe.sources.feeds import csv_typed_scan, write_csv_feed
 from lethe.specs import MESSAGES, PROFILES
 from tests.conftest import scale_dir
@@ -165,6 +165,16 @@ def test_pagerank_matches_power_iteration(spark):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
 
 
+def test_sessions_are_dealt_by_their_number(spark, monkeypatch):
+    """A task's share of the rows stays the same, also of a user with all of them."""
+    monkeypatch.setattr("lethe.operators.analytics.SESSION_ROWS_PER_TASK", 100)
+    rows = spark.range(4000).selectExpr(
+        "'u' AS engaging_user_id", "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(0, 0, cast(id * 20 + id div 10 * 60 as int)) AS engagement_timestamp")
+    found = analytics.engagement_sessions(rows)
+    assert found.agg({"events": "sum"}).first()[0] == 4000
+    assert found.groupBy(F.spark_partition_id()).count().agg({"count": "max"}).first()[0] <= 400
+
+
 def test_heavy_hitters_guarantee(spark):
     df = spark.read.parquet(scale_dir("sf0.01") + "/user_engagements.parquet").repartition(7)
     phi = 0.01
