@@ -8,9 +8,15 @@ checkpoint folder, so a lost executor recomputes at most one iteration.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lethe.sources.store import new_run_root
+
+ITERATIONS_PER_JOB = 10  # of the ranks; each job ends with a checkpoint and a test
+LINKS_PER_TASK = 500_000
+
 
 def _jumped(step: DataFrame) -> DataFrame:
     """Each node's label replaced by the label of its label, where that is smaller.
@@ -70,43 +76,48 @@ def pagerank(
     """(node, rank) for a weighted directed graph given as (src, dst, weight).
 
     r(v) = (1 - d)/N + d * (sum over u->v of r(u) w(u,v) / W(u) + D/N), where W(u) is u's
-    total out-weight and D the rank held by nodes without out-edges. Iterates until the
-    largest relative change is below ``tolerance``. Each new rank vector reads the previous
-    one twice (contributions and the convergence test), so every iteration is checkpointed
-    to keep the plan from doubling; the convergence test and the dangling mass for the next
-    round then come from one aggregate over the checkpoint.
+    total out-weight and D the rank held by nodes without out-edges. D/N is the same for every
+    node, so the ranks are in proportion to x(v) = 1 - d + d * (sum over u->v of x(u) w(u,v) / W(u)),
+    which needs no total while it is iterated; they are scaled to the sum 1 at the end. Iterates until
+    the largest relative change is below ``tolerance``.
+
+    The links are kept partitioned by their source, so an iteration shuffles only what the nodes
+    receive. Each node also has a link of weight 0 to itself, which keeps it in the sums and brings
+    its previous value. So an iteration reads the one before it once, and several run as one job.
     """
+    spark = edges.sparkSession
+    path = new_run_root(spark, "pagerank")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_W"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_W")).alias("_p")).checkpoint()
     nodes = (
         edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-        .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_dangling")), "node", "left")
-        .select("node", F.col("_dangling").isNull().alias("_dangling"))
-        .checkpoint()
+        .select("node", F.monotonically_increasing_id().alias("id")).checkpoint()
     )
-    n_nodes, dangling_n = nodes.agg(F.count(F.lit(1)), F.count_if("_dangling")).first()
-    if not n_nodes:
-        return nodes.select("node", F.lit(0.0).alias("rank")).limit(0)
-    ranks = nodes.select("node", "_dangling", F.lit(1.0 / n_nodes).alias("rank"))
-    dangling_mass = dangling_n / n_nodes
-    for i in range(max_iterations):
-        contrib = norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("rank") * F.col("_p")).alias("_c"))
-        base = (1.0 - damping) / n_nodes + damping * dangling_mass / n_nodes
-        new = ranks.join(contrib, "node", "left").select(
-            "node", "_dangling",
-            (F.lit(base) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_prev"),
-        )
-        new = new.checkpoint()
-        delta, dangling_mass = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")),
-            F.sum(F.when(F.col("_dangling"), F.col("rank")).otherwise(0.0)),
-        ).first()
-        ranks = new.drop("_prev")
-        if delta is not None and delta < tolerance:
+    src, dst = (nodes.select(F.col("node").alias(c), F.col("id").alias(f"_{c}")) for c in ("src", "dst"))
+    linked = edges.join(out_w, "src").join(src, "src").join(dst, "dst").select(
+        F.col("_src").alias("src"), F.col("_dst").alias("dst"), (F.col("weight") / F.col("_W")).alias("_p"))
+    loops = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("_p"))
+    linked.unionByName(loops).write.parquet(f"{path}/links")
+
+    # A session of its own has as many shuffle partitions as the links need: each iteration has all of them.
+    own = spark.newSession()
+    links = own.read.parquet(f"{path}/links")
+    parts = max(spark.sparkContext.defaultParallelism, links.count() // LINKS_PER_TASK)
+    own.conf.set("spark.sql.shuffle.partitions", str(parts))
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # the ranks are where their links are
+    own.conf.set("spark.sql.adaptive.enabled", "false")  # it would plan the rest of a job anew after each iteration
+    links = links.repartition(parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    ranks = links.where("src = dst").select(F.col("src").alias("id"), F.lit(1.0).alias("rank")).distinct()
+    for _ in range(0, max_iterations, ITERATIONS_PER_JOB):
+        for _ in range(ITERATIONS_PER_JOB):
+            ranks = links.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("id")).agg(
+                (F.lit(1.0 - damping) + F.lit(damping) * F.sum(F.col("rank") * F.col("_p"))).alias("rank"),
+                F.max(F.when(F.col("src") == F.col("dst"), F.col("rank"))).alias("_prev"))
+        ranks = ranks.checkpoint()
+        delta, total = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")), F.sum("rank")).first()
+        if delta is None or delta < tolerance:
             break
     else:
         raise RuntimeError(f"ranks did not settle in {max_iterations} iterations")
-    return ranks.select("node", "rank")
+    ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank")).write.parquet(f"{path}/ranks")
+    links.unpersist()
+    return nodes.join(spark.read.parquet(f"{path}/ranks"), "id").select("node", "rank")

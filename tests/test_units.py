@@ -165,6 +165,15 @@ def test_pagerank_matches_power_iteration(spark):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
 
 
+def test_pagerank_runs_many_iterations_as_one_job(spark, monkeypatch):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 1.0)], "src string, dst string, weight double")
+    made, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df, *a, **k: made.append(1) or checkpoint(df, *a, **k))
+    assert graph.pagerank(edges).count() == 3
+    assert len(made) < 20
+    assert graph.pagerank(edges.limit(0)).count() == 0
+
+
 def test_sessions_are_dealt_by_their_number(spark, monkeypatch):
     """A task's share of the rows stays the same, also of a user with all of them."""
     monkeypatch.setattr("lethe.operators.analytics.SESSION_ROWS_PER_TASK", 100)
