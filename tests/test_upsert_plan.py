@@ -44,3 +44,10 @@ def test_long_texts_are_not_broadcast(spark, monkeypatch):
 def test_many_short_rows_are_not_broadcast(spark):
     """Rows take memory beside their texts, and every broadcast passes through Spark's driver."""
     assert fits_broadcast(spark.range(1000)) and not fits_broadcast(spark.range(1_500_000))
+
+
+def test_found_keys_are_not_broadcast(spark):
+    loaded, daily = (spark.createDataFrame([(1, n)], "k int, v string") for n in ("old", "new"))
+    merged = upsert_facts(loaded, daily.hint("merge"), "k")
+    assert "Broadcast" not in _plan(merged)
+    assert [(r.v, r._origin) for r in merged.collect()] == [("new", 1)]
