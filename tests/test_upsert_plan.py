@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
-from lethe.operators.daily import upsert_facts
+from lethe.operators.daily import scd2_profiles, upsert_facts
 from lethe.operators.erasure import _sized, fits_broadcast
 
 
@@ -51,3 +52,17 @@ def test_found_keys_are_not_broadcast(spark):
     merged = upsert_facts(loaded, daily.hint("merge"), "k")
     assert "Broadcast" not in _plan(merged)
     assert [(r.v, r._origin) for r in merged.collect()] == [("new", 1)]
+
+
+PROFILE = "user_id string, username string, email string, signup_date timestamp_ntz, country string"
+
+
+def test_changed_profiles_are_not_broadcast(spark):
+    at = dt.datetime(2024, 1, 1)
+    loaded = spark.createDataFrame([("u", "a", "e", at, "c", at, 1)], f"{PROFILE}, loadtime timestamp_ntz, is_active int")
+    daily = spark.createDataFrame(
+        [("u", "b", "e", "2024-01-01 00:00:00", "c", dt.datetime(2024, 1, 2), "f")],
+        f"{PROFILE.replace('timestamp_ntz', 'string')}, landed_at timestamp_ntz, source_file string")
+    merged = scd2_profiles(loaded, daily)
+    assert "Broadcast" not in _plan(merged)
+    assert sorted((r.username, r.is_active) for r in merged.collect()) == [("a", 0), ("b", 1)]
