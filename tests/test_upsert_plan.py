@@ -6,7 +6,7 @@ import contextlib
 import datetime as dt
 import io
 
-from lethe.operators.daily import scd2_profiles, upsert_facts
+from lethe.operators.daily import merge_profile_versions, scd2_profiles, upsert_facts
 from lethe.operators.erasure import _sized, fits_broadcast
 
 
@@ -66,3 +66,12 @@ def test_changed_profiles_are_not_broadcast(spark):
     merged = scd2_profiles(loaded, daily)
     assert "Broadcast" not in _plan(merged)
     assert sorted((r.username, r.is_active) for r in merged.collect()) == [("a", 0), ("b", 1)]
+
+
+def test_matched_profile_versions_are_not_broadcast(spark):
+    at, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    loaded, daily = (spark.createDataFrame([("u", "a", "e", at, "c", t, 1)], f"{PROFILE}, loadtime timestamp_ntz, is_active int")
+                     for t in (at, later))
+    merged = merge_profile_versions(loaded, daily)
+    assert "Broadcast" not in _plan(merged)
+    assert [(r.username, r.is_active) for r in merged.collect()] == [("a", 0)]
