@@ -47,6 +47,11 @@ def test_many_short_rows_are_not_broadcast(spark):
     assert fits_broadcast(spark.range(1000)) and not fits_broadcast(spark.range(1_500_000))
 
 
+def test_maps_of_a_few_megabytes_are_not_broadcast(spark):
+    """A job joins dozens of maps, so each must be small."""
+    assert not fits_broadcast(spark.range(400_000))
+
+
 def test_found_keys_are_not_broadcast(spark):
     loaded, daily = (spark.createDataFrame([(1, n)], "k int, v string") for n in ("old", "new"))
     merged = upsert_facts(loaded, daily.hint("merge"), "k")
