@@ -43,7 +43,9 @@ LONGEST = 5
 SHARDS = 3
 FILTER_BITS = 1 << 26
 BUNDLE_WORDS = 400_000  # words encoded together; bounds a task's memory
-HELD_ROWS = 400_000  # counts that a task holds; it passes them on when summing them does not halve their number
+SUMMED_ROWS = 400_000  # counts that a task gathers before it sums them
+HELD_ROWS = 200_000  # sums that a task holds; beyond them it passes on the smallest
+HELD_PHRASES = 500_000  # the same for the last scan, where every phrase is found often
 SALTS = 64
 KEY_BITS = 36  # short keys keep the shuffles small; phrases that share one are told apart by the last scan
 BROADCAST_KEYS = 1_000_000  # about 16 MB
@@ -132,30 +134,35 @@ def _active(
 
 def _over_bundles(
     bundles: DataFrame, bitmaps: tuple[np.ndarray | None, ...], make: Callable[..., Iterator[pa.RecordBatch]], schema: str,
+    held_rows: int,
 ) -> DataFrame:
     """What ``make`` counts in every bundle, given its columns and the bitmaps; summed in each task."""
     sent = [None if b is None else zlib.compress(b, 1) for b in bitmaps]
 
+    def summed(counts: list[pa.RecordBatch]) -> pa.Table:
+        table = pa.Table.from_batches(counts)
+        keys = table.schema.names[:-1]
+        sums = table.group_by(keys).aggregate([("n", "sum")])
+        return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = [None if b is None else np.frombuffer(zlib.decompress(b), np.uint8) for b in sent]
         held: list[pa.RecordBatch] = []
-
-        def summed() -> list[pa.RecordBatch]:
-            table = pa.Table.from_batches(held)
-            keys = table.schema.names[:-1]
-            sums = table.group_by(keys).aggregate([("n", "sum")])
-            return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
-
+        limit = SUMMED_ROWS
         for batch in batches:
             for i in range(batch.num_rows):
                 held += make(*(column[i] for column in batch.columns), *received)
-                if sum(b.num_rows for b in held) >= HELD_ROWS:
-                    held = summed()
-                    if sum(b.num_rows for b in held) >= HELD_ROWS // 2:
-                        yield from held
-                        held = []
+                if sum(b.num_rows for b in held) >= limit:
+                    sums = summed(held)
+                    if sums.num_rows > held_rows:  # what was found most often is likely to be found again
+                        rest = sums.num_rows - held_rows // 2
+                        order = pc.partition_nth_indices(sums["n"].combine_chunks(), rest)
+                        yield from sums.take(order[:rest]).to_batches()
+                        sums = sums.take(order[rest:])
+                    held = sums.to_batches()
+                    limit = max(SUMMED_ROWS, 2 * sums.num_rows)
         if held:
-            yield from summed()
+            yield from summed(held).to_batches()
 
     return bundles.mapInArrow(run, schema)
 
@@ -213,7 +220,7 @@ def frequent_phrases(
     while step < SHARDS or not np.array_equal(bitmaps[-1], bitmaps[0]):
         shard = bundles.where(F.col("shard") == step % SHARDS)
         before = bitmaps[0] if step >= SHARDS else None
-        found = _over_bundles(shard.select("keys", "codes"), (bitmaps[-1], before), _counts, "key bigint, n bigint")
+        found = _over_bundles(shard.select("keys", "codes"), (bitmaps[-1], before), _counts, "key bigint, n bigint", HELD_ROWS)
         counts.append(f"{path}-step-{step}")
         found.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(counts[-1], compression="zstd")
         # A phrase is counted in one cycle, so its count so far lies in the latest steps.
@@ -224,8 +231,10 @@ def frequent_phrases(
         step += 1
     for made in counts:
         fs.delete_tree(spark, made)
-    found = _over_bundles(
-        bundles.select("keys", "codes", "lang", "words"), (bitmaps[-1],), _texts, "lang string, phrase string, size int, n bigint")
+    # Each task gives nearly every frequent phrase. With a task for each core, not for each file, these rows grow as the
+    # phrases do, and not with the files as well.
+    few = bundles.select("keys", "codes", "lang", "words").coalesce(spark.sparkContext.defaultParallelism)
+    found = _over_bundles(few, (bitmaps[-1],), _texts, "lang string, phrase string, size int, n bigint", HELD_PHRASES)
     phrases = stored(found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least), "phrases")
     return phrases, bundles.groupBy("lang").agg(F.sum("n_words").alias("n_words")).where("n_words > 0")
 
