@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lethe.sources.store import new_run_root
 
+SLICE_BYTES = 4 << 20  # of a batch worked on at a time
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
@@ -27,17 +29,26 @@ def texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+def slices(data: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """``data`` in runs of rows of about ``SLICE_BYTES``, without copying it; none if it is empty.
+
+    What is made of a row takes several times its bytes, so a whole batch at once would take
+    hundreds of megabytes, which a Python worker then keeps."""
+    rows = max(1, len(data) * SLICE_BYTES // max(1, data.nbytes))
+    return (data.slice(i, rows) for i in range(0, len(data), rows))
+
+
 def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``make`` to each Arrow batch; Spark bounds a batch by rows and by bytes."""
+    """Apply ``make`` to the rows of each Arrow batch, a slice at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield make(batch)
+            yield from map(make, slices(batch))
 
     return df.mapInArrow(run, schema)
 
 
-def as_bytes(column: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of each text, without decoding them."""
-    return column.cast(pa.binary()).to_pylist()
+def as_bytes(column: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of each text, without decoding them; only a slice of them is held at a time."""
+    for part in slices(column):
+        yield from part.cast(pa.binary()).to_pylist()

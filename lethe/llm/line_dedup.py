@@ -114,7 +114,8 @@ def build(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_characte
     references = stored(line_references(documents, min_characters).distinct(), "line-references")
     repeated = stored(_counted(references, min_documents), "line-counts")
     shards = max(1, -(-repeated.count() // SHARD_KEYS))
-    empty = spark.createDataFrame([], "shard int, filter binary")
+    # As an Arrow table, it needs no Python workers of its own.
+    empty = spark.createDataFrame(pa.table({"shard": pa.array([], pa.int32()), "filter": pa.array([], pa.binary())}))
     filters = stored(_changed_filters(empty, repeated.limit(0), repeated, shards), "line-filters")
     return LineIndex(references, repeated, filters, shards, min_documents, min_characters)
 

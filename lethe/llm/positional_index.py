@@ -62,7 +62,7 @@ def build(documents: DataFrame, vocabulary: set[bytes] | None = None) -> DataFra
 
 def _block(block: int, batch: pa.RecordBatch, vocabulary: set[bytes] | None) -> pa.RecordBatch:
     numbers: dict[bytes, int] = {t: i for i, t in enumerate(sorted(vocabulary))} if vocabulary is not None else {}
-    starts, found = [0], []
+    starts, found = [0], []  # each place of a term as one number, the term's number above the position
     for text in as_bytes(batch.column(1)):
         words = terms(text)
         if vocabulary is None:
@@ -70,15 +70,19 @@ def _block(block: int, batch: pa.RecordBatch, vocabulary: set[bytes] | None) ->
         else:
             ids = np.fromiter((numbers.get(w, -1) for w in words), np.int32, len(words))
         at = np.flatnonzero(ids >= 0)
-        found.append((ids[at], at + starts[-1]))
+        found.append(ids[at].astype(np.int64) << 32 | at + starts[-1])
         starts.append(starts[-1] + len(words) + 1)
-    ids, at = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort(ids, kind="stable")
-    used, counts = np.unique(ids[order], return_counts=True)
+    places = np.concatenate(found)
+    del found
+    places.sort()
     names = list(numbers)
-    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    ends = np.searchsorted(places, np.arange(len(names) + 1, dtype=np.int64) << 32).astype(np.int32)
+    used = np.flatnonzero(np.diff(ends))
+    ends = np.append(ends[used], len(places))
     rows = len(used) + 1
-    positions = np.concatenate([at[order], starts]).astype(np.int32)
+    positions = np.empty(len(places) + len(starts), np.int32)
+    positions[: len(places)] = places  # the lower half
+    positions[len(places) :] = starts
     return pa.RecordBatch.from_arrays([
         pa.array(np.full(rows, block)),
         pa.array([*(names[i] for i in used), None], pa.binary()),
@@ -181,7 +185,8 @@ def search(index: DataFrame, items: list[tuple[str, list[bytes]]], window: int =
     hit as [first, end).
     """
     spark = index.sparkSession
-    wanted = spark.createDataFrame([(bytearray(t),) for t in {t for _, w in items for t in w}], "term binary")
+    # As an Arrow table, it needs no Python workers of its own.
+    wanted = spark.createDataFrame(pa.table({"term": pa.array({t for _, w in items for t in w}, pa.binary())}))
     frequency = {
         bytes(r[0]): r[1] for r in index.join(F.broadcast(wanted), "term").groupBy("term")
         .agg(F.sum(F.size("positions"))).collect()

@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -138,9 +137,9 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
 def score(model: Model, text: str = "text") -> Column:
     """The probability that the text in a column is toxic; a null text is empty."""
 
-    @F.pandas_udf("double")
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pd.Series([model.probability(t.encode()) for t in batch], dtype=float)
+            yield pa.array([model.probability(t) for t in as_bytes(batch)], pa.float64())
 
     return scores(F.coalesce(text, F.lit("")))

@@ -8,12 +8,15 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lethe.llm import divergence, line_dedup, packing, pii, positional_index, repeats, secret_scan, token_sections
 from lethe.llm.cuckoo import CuckooFilter
+from lethe.llm.frames import as_bytes
 
 
 def _index_rows(index):
@@ -165,6 +168,27 @@ def test_near_items(spark):
     assert got == {1: (0, []), 2: (0, []), 3: (0, ["i"])}
 
 
+def _most_held(work) -> int:
+    """Bytes that Python and numpy hold at most while ``work`` runs."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_of_a_batch():
+    """Texts are read a slice at a time, and indexing a block takes a few times its bytes."""
+    words = [f"word{i}" for i in range(100)]
+    rng = random.Random(2)
+    texts = pa.array([" ".join(rng.choices(words, k=500)) for _ in range(6_000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+    size = texts.nbytes
+    assert _most_held(lambda: sum(map(len, as_bytes(texts)))) < size / 2
+    assert _most_held(lambda: positional_index._block(0, batch, {w.encode() for w in words})) < 4 * size
+
+
 def test_large_test_sets_are_searched_for_in_parts(spark):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(300)]
